@@ -38,6 +38,21 @@ def _empty_entries() -> Column:
     return F.array().cast("array<struct<key:string,value:string>>")
 
 
+def cell_entries(rows: DataFrame, standard_columns: list[str] | None = None) -> Column:
+    """Per row, the array of (key, value) entries of all its cells."""
+    columns = standard_columns if standard_columns is not None else report_attribute_columns(rows)
+    return F.concat(
+        _standard_entries(columns, upper=True),
+        F.coalesce(F.map_entries(cj.custom_text_map(F.col("custom"))), _empty_entries()),
+    )
+
+
+def row_attribute_names(rows: DataFrame, standard_columns: list[str] | None = None) -> Column:
+    """Per row, the distinct names of its non-blank cells."""
+    entries = F.filter(cell_entries(rows, standard_columns), lambda e: ~text.is_blank(e["value"]))
+    return F.array_distinct(F.transform(entries, lambda e: e["key"]))
+
+
 def raw_cells(rows: DataFrame, standard_columns: list[str] | None = None) -> DataFrame:
     """Every cell of every row, blanks and NULLs included.
 
@@ -46,11 +61,7 @@ def raw_cells(rows: DataFrame, standard_columns: list[str] | None = None) -> Dat
     any fraction); custom keys keep their case and read as text.  A key in
     both sources gives two cells.
     """
-    columns = standard_columns if standard_columns is not None else report_attribute_columns(rows)
-    entries = F.concat(
-        _standard_entries(columns, upper=True),
-        F.coalesce(F.map_entries(cj.custom_text_map(F.col("custom"))), _empty_entries()),
-    )
+    entries = cell_entries(rows, standard_columns)
     return (rows.select("retailer_id", "dataset_id", F.col("id").alias("product_id"),
                         F.inline(entries))
             .withColumnRenamed("key", "column_name")

@@ -162,11 +162,14 @@ def requested_ids(spark, retailer_id) -> DataFrame:
     return spark.createDataFrame([(int(i),) for i in ids], "retailer_id long")
 
 
-def report_parts(tables: CatalogTables, retailer_id=None, exact_distinct: bool = True) -> ReportParts:
+def report_parts(tables: CatalogTables, retailer_id=None, exact_distinct: bool = True,
+                 requested: DataFrame | None = None) -> ReportParts:
     """Every stage of the report for one retailer, a list of them, or all (None).
 
     In all-retailer mode the retailers are those with an active name, and each
     gets the rows it would get alone: every operator groups by retailer.
+    `requested` (a frame of retailer ids) overrides which retailers get a run
+    row; by default the given ids, or every retailer with an active name.
     """
     spark = tables.catalog.sparkSession
     anchor = scope.anchor_retailer_names(tables.accounts)
@@ -174,9 +177,11 @@ def report_parts(tables: CatalogTables, retailer_id=None, exact_distinct: bool =
     if retailer_id is not None:
         catalog = scope.scope_catalog(catalog, retailer_id)
         anchor = scope.scope_catalog(anchor, retailer_id)
-        requested = requested_ids(spark, retailer_id)
+        default_requested = requested_ids(spark, retailer_id)
     else:
-        requested = anchor.select("retailer_id")
+        default_requested = anchor.select("retailer_id")
+    if requested is None:
+        requested = default_requested
     current = scope.current_catalog(catalog, tables.expirations, tables.datasets)
     cells = attribute_cells(current)
     resolved = schema.resolve_schema(tables.declared_columns, tables.named_columns, tables.datasets)
