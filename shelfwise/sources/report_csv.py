@@ -9,8 +9,13 @@ ids stay text: leading zeros and 20-digit numbers survive unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# What a quoted empty field reads as before it is turned back into ''; the
+# reader would otherwise fold it into NULL, which is written as nothing.
+EMPTY_MARKER = "\u0000\u0001empty\u0001\u0000"
+
 WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -30,7 +35,7 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARKER,
     "mode": "FAILFAST",
     "encoding": "UTF-8",
 }
@@ -43,4 +48,8 @@ def export_report_csv(report: DataFrame, path: str) -> None:
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read exported report rows back with an explicit schema (never inferred)."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    df = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    return df.select(*[
+        F.when(F.col(f.name) == F.lit(EMPTY_MARKER), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields])

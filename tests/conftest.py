@@ -80,3 +80,19 @@ def assert_same_rows(df, con, sql: str, label: str = "") -> None:
     assert not missing and not extra, (
         f"{label}: {sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"missing e.g. {list(missing)[:3]}; extra e.g. {list(extra)[:3]}")
+
+
+def make_tables(spark, catalog=(), accounts=(), expirations=(), datasets=(),
+                declared=(), named=()):
+    """CatalogTables from small row dicts; omitted catalog columns are NULL."""
+    from shelfwise import model
+    from shelfwise.sources.tables import CatalogTables
+
+    def frame(rows, schema):
+        names = [f.name for f in schema.fields]
+        return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], schema)
+
+    return CatalogTables(
+        frame(catalog, model.CATALOG_SCHEMA), frame(accounts, model.ACCOUNTS_SCHEMA),
+        frame(expirations, model.EXPIRATIONS_SCHEMA), frame(datasets, model.DATASET_INFO_SCHEMA),
+        frame(declared, model.DECLARED_COLUMNS_SCHEMA), frame(named, model.NAMED_COLUMNS_SCHEMA))
