@@ -53,19 +53,29 @@ def row_attribute_names(rows: DataFrame, standard_columns: list[str] | None = No
     return F.array_distinct(F.transform(entries, lambda e: e["key"]))
 
 
+def standard_cells(rows: DataFrame, columns: list[str], upper: bool = True) -> DataFrame:
+    """One cell per row and standard column, NULLs included, by an unpivot.
+
+    The unpivot plans as an Expand, which stays inside whole-stage codegen.
+    """
+    names = [c.upper() if upper else c for c in columns]
+    wide = rows.select("retailer_id", "dataset_id", F.col("id").alias("product_id"),
+                       *[F.col(c).cast("string").alias(n) for c, n in zip(columns, names)])
+    return wide.unpivot(["retailer_id", "dataset_id", "product_id"], names,
+                        "column_name", "column_value")
+
+
 def raw_cells(rows: DataFrame, standard_columns: list[str] | None = None) -> DataFrame:
     """Every cell of every row, blanks and NULLs included.
 
     Standard columns are named in upper case and cast to text (decimals keep
     their scale, booleans read true/false, timestamps yyyy-MM-dd HH:mm:ss plus
     any fraction); custom keys keep their case and read as text.  A key in
-    both sources gives two cells.
+    both sources gives two cells.  The two sources are separate narrow reads
+    of the same rows, so each reads only the columns it needs.
     """
-    entries = cell_entries(rows, standard_columns)
-    return (rows.select("retailer_id", "dataset_id", F.col("id").alias("product_id"),
-                        F.inline(entries))
-            .withColumnRenamed("key", "column_name")
-            .withColumnRenamed("value", "column_value"))
+    columns = standard_columns if standard_columns is not None else report_attribute_columns(rows)
+    return standard_cells(rows, columns).unionByName(custom_key_cells(rows))
 
 
 def attribute_cells(rows: DataFrame, standard_columns: list[str] | None = None) -> DataFrame:
@@ -89,27 +99,18 @@ def listed_attribute_cells(rows: DataFrame,
     the standard `mpn`).
     """
     present = [a for a in attributes if a in rows.columns]
-    standard = F.array(*[
-        F.struct(F.lit(a.lower()).alias("key"),
-                 F.col(a).cast("string").alias("text"),
-                 text.json_quote(F.col(a).cast("string")).alias("json"))
-        for a in present
-    ])
-    custom = F.transform(
-        F.map_entries(cj.custom_json_map(F.col("custom"))),
-        lambda e: F.struct(e["key"].alias("key"),
-                           e["value"]["text"].alias("text"),
-                           e["value"]["json"].alias("json")),
-    )
-    empty = F.array().cast("array<struct<key:string,text:string,json:string>>")
-    entries = F.concat(standard, F.coalesce(custom, empty))
-    return (rows.select("retailer_id", "dataset_id", F.col("id").alias("product_id"),
-                        F.inline(entries))
-            .filter(F.col("json").isNotNull())
-            .select("retailer_id", "dataset_id", "product_id",
-                    F.col("key").alias("column_name"),
-                    F.col("text").alias("value_text"),
-                    F.col("json").alias("value_json")))
+    standard = (standard_cells(rows, present, upper=False)
+                .filter(F.col("column_value").isNotNull())
+                .select("retailer_id", "dataset_id", "product_id", "column_name",
+                        F.col("column_value").alias("value_text"),
+                        text.json_quote(F.col("column_value")).alias("value_json")))
+    custom = (rows.select("retailer_id", "dataset_id", F.col("id").alias("product_id"),
+                          F.explode(cj.custom_json_map(F.col("custom"))))
+              .select("retailer_id", "dataset_id", "product_id",
+                      F.col("key").alias("column_name"),
+                      F.col("value")["text"].alias("value_text"),
+                      F.col("value")["json"].alias("value_json")))
+    return standard.unionByName(custom)
 
 
 def custom_key_cells(rows: DataFrame) -> DataFrame:

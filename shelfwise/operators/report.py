@@ -18,6 +18,7 @@ from shelfwise.functions import rules, text
 from shelfwise.operators import profile, schema, scope
 from shelfwise.operators.cells import attribute_cells
 from shelfwise.operators.joins import maybe_broadcast
+from shelfwise.session import materialize
 from shelfwise.sources.tables import CatalogTables
 
 PROFILE_COLUMNS = (
@@ -39,14 +40,16 @@ SUMMARY_COLUMNS = ("record_type", "retailer_id", "retailer_name", "dataset_id",
 
 
 def field_profile(cells: DataFrame, resolved_schema: DataFrame, anchor: DataFrame,
-                  exact_distinct: bool = True) -> DataFrame:
+                  exact_distinct: bool = True, stats: DataFrame | None = None) -> DataFrame:
     """One row per dataset, attribute and shape (and per matching schema row).
 
     Only retailers present in `anchor` (one name each) produce rows.  With
     `exact_distinct`, `approx_distinct_values` holds the exact count, which
     comes free from the per-value aggregate; otherwise a HyperLogLog estimate.
+    `stats` is the cells' `value_stats` when the caller already has it.
     """
-    stats = profile.value_stats(cells)
+    if stats is None:
+        stats = profile.value_stats(cells)
     shapes = profile.shape_counts(stats)
     if exact_distinct:
         columns = profile.column_summary_exact(stats).withColumnRenamed(
@@ -187,8 +190,12 @@ def report_parts(tables: CatalogTables, retailer_id=None, exact_distinct: bool =
     resolved = schema.resolve_schema(tables.declared_columns, tables.named_columns, tables.datasets)
     if retailer_id is not None:
         resolved = scope.scope_catalog(resolved, retailer_id)
-    profiled = field_profile(cells, resolved, anchor, exact_distinct)
-    fields = label_fields(profiled)
+    # The per-value statistics feed four aggregates and the labelled rows feed
+    # three record kinds; each is computed once and read back from the
+    # checkpoint folder rather than recomputed from the catalog per consumer.
+    stats = materialize(profile.value_stats(cells), "value-stats")
+    profiled = field_profile(cells, resolved, anchor, exact_distinct, stats)
+    fields = materialize(label_fields(profiled), "field-rows")
     return ReportParts(profiled, fields, dataset_summary(fields),
                        run_summary(fields, requested, anchor), anchor)
 

@@ -22,7 +22,7 @@ from shelfwise.operators import report as rep
 from shelfwise.operators import schema, scope, types, views
 from shelfwise.session import new_work_dir
 from shelfwise.sources import report_csv, report_table
-from shelfwise.sources.tables import read_table, read_tables, table_path
+from shelfwise.sources.tables import read_table, read_tables, scan_catalog
 
 # Example parameters: the largest retailer and its second dataset.
 RETAILER = 1001
@@ -189,11 +189,11 @@ def dataset_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def whole_row_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.whole_row_duplicates(read_table(spark, tables_dir, "catalog"))
+    return quality.whole_row_duplicates(scan_catalog(spark, tables_dir))
 
 
 def product_id_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.product_id_formats(read_table(spark, tables_dir, "catalog"))
+    return quality.product_id_formats(scan_catalog(spark, tables_dir))
 
 
 def custom_attribute_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -440,7 +440,7 @@ def report_csv_roundtrip(spark: SparkSession, tables_dir: str, retailer_id: int
 def catalog_ingest(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Validate raw rows; write passing rows by retailer and return the quarantine."""
     base = out_path or new_work_dir(spark, "ingest")
-    ingest.write_ingest(read_table(spark, tables_dir, "catalog"),
+    ingest.write_ingest(scan_catalog(spark, tables_dir),
                         os.path.join(base, "passing"), os.path.join(base, "quarantine"))
     return spark.read.parquet(os.path.join(base, "quarantine")).select(*ingest.QUARANTINE_COLUMNS)
 

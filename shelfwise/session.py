@@ -55,3 +55,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint root."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df, name: str = "stage"):
+    """Write `df` once as Parquet under the shared checkpoint folder and read it back.
+
+    Used for intermediates that several later stages read: they are computed
+    once instead of once per consumer, and their lineage is cut, so a lost
+    executor does not send the job back to the raw catalog.  (A reliable
+    `checkpoint()` would compute its input twice: once to count, once to
+    write.)
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -31,9 +31,22 @@ def test_no_python_evaluation(spark, name):
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|PythonUDF|FlatMapGroupsInPandas", plan)
 
 
-def test_retailer_filter_reaches_the_scan(spark):
-    plan = plan_text(jobs.validation_report(spark, tables_dir("sf0.001")))
-    assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(retailer_id,1001\)", plan)
+def _catalog_scans(plan: str) -> list[str]:
+    return [line for line in plan.splitlines() if "product_catalog.parquet" in line or
+            ("PushedFilters" in line and "update_time" in line)]
+
+
+def test_retailer_filter_reaches_the_catalog_scan(spark):
+    from shelfwise.operators import scope
+    from shelfwise.operators.cells import attribute_cells
+    from shelfwise.sources.tables import read_tables
+    t = read_tables(spark, tables_dir("sf0.001"))
+    cells = attribute_cells(scope.current_catalog(scope.scope_catalog(t.catalog, 1001),
+                                                  t.expirations, t.datasets))
+    for df in (cells, jobs.list_length_histogram(spark, tables_dir("sf0.001"))):
+        plan = plan_text(df)
+        pushed = re.findall(r"Location: [^\n]*product_catalog\.parquet[^\n]*|PushedFilters: [^\n]*", plan)
+        assert any("EqualTo(retailer_id,1001)" in p for p in pushed), plan
 
 
 def test_scan_reads_only_needed_columns(spark):
