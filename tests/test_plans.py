@@ -31,11 +31,6 @@ def test_no_python_evaluation(spark, name):
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|PythonUDF|FlatMapGroupsInPandas", plan)
 
 
-def _catalog_scans(plan: str) -> list[str]:
-    return [line for line in plan.splitlines() if "product_catalog.parquet" in line or
-            ("PushedFilters" in line and "update_time" in line)]
-
-
 def test_retailer_filter_reaches_the_catalog_scan(spark):
     from shelfwise.operators import scope
     from shelfwise.operators.cells import attribute_cells
