@@ -65,26 +65,28 @@ def order_audit(audit: DataFrame) -> DataFrame:
         "retailer_id", "dataset_id", "type_guess")
 
 
-def audit_cells(tables: CatalogTables, retailer_id=None) -> DataFrame:
+def audit_cells(tables: CatalogTables, retailer_id=None, dataset_id=None) -> DataFrame:
+    """Audit cells of the current rows of one retailer (and dataset), or of all."""
     catalog = tables.catalog
-    if retailer_id is not None:
-        catalog = scope.scope_catalog(catalog, retailer_id)
+    if retailer_id is not None or dataset_id is not None:
+        catalog = scope.scope_catalog(catalog, retailer_id, dataset_id)
     current = scope.current_catalog(catalog, tables.expirations, tables.datasets)
     return listed_attribute_cells(current)
 
 
 def attribute_audit(tables: CatalogTables, retailer_id=None, exclude=(),
-                    ordered: bool = True) -> DataFrame:
+                    ordered: bool = True, dataset_id=None) -> DataFrame:
     """Per retailer name, dataset, attribute and shape: distinct values `k`.
 
     Rows repeat once per active name of the retailer and per matching
-    named-schema row; `retailer_id=None` audits every active retailer.
+    named-schema row; `retailer_id=None` audits every active retailer, and
+    `dataset_id` narrows the audit to one dataset.
     """
-    cells = exclude_attributes(audit_cells(tables, retailer_id), exclude)
+    cells = exclude_attributes(audit_cells(tables, retailer_id, dataset_id), exclude)
     shapes = distinct_value_shapes(value_groups(cells))
     names = scope.active_retailers(tables.accounts)
     if retailer_id is not None:
         names = scope.scope_catalog(names, retailer_id)
-    out = shapes.join(maybe_broadcast(names), "retailer_id", "inner")
+    out = scope.attach_retailer_name(shapes, names)
     out = schema.attach_schema_exact(out, tables.named_columns).select(*AUDIT_COLUMNS)
     return order_audit(out) if ordered else out

@@ -78,9 +78,13 @@ def raw_cells(rows: DataFrame, standard_columns: list[str] | None = None) -> Dat
     return standard_cells(rows, columns).unionByName(custom_key_cells(rows))
 
 
-def attribute_cells(rows: DataFrame, standard_columns: list[str] | None = None) -> DataFrame:
-    """Non-blank cells with their comma shape and length (the report's cells)."""
-    cells = raw_cells(rows, standard_columns).filter(~text.is_blank(F.col("column_value")))
+def drop_blank_values(cells: DataFrame) -> DataFrame:
+    """Drop cells whose value is NULL, empty or only U+0020 spaces; survivors stay untrimmed."""
+    return cells.filter(~text.is_blank(F.col("column_value")))
+
+
+def classify_delimiter(cells: DataFrame) -> DataFrame:
+    """Add each cell's comma shape (`type_guess`) and character length (`value_len`)."""
     return cells.select(
         "retailer_id", "dataset_id", "product_id", "column_name", "column_value",
         text.type_guess(F.col("column_value")).alias("type_guess"),
@@ -88,6 +92,11 @@ def attribute_cells(rows: DataFrame, standard_columns: list[str] | None = None)
     )
 
 
+def attribute_cells(rows: DataFrame, standard_columns: list[str] | None = None) -> DataFrame:
+    """Non-blank cells with their comma shape and length (the report's cells)."""
+    return classify_delimiter(drop_blank_values(raw_cells(rows, standard_columns)))
+
+
 def listed_attribute_cells(rows: DataFrame,
                            attributes: tuple[str, ...] = model.AUDIT_ATTRIBUTES) -> DataFrame:
     """The audit's cells: listed standard attributes and every custom key.

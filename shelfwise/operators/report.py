@@ -56,7 +56,7 @@ def field_profile(cells: DataFrame, resolved_schema: DataFrame, anchor: DataFram
             "distinct_values", "approx_distinct_values")
     else:
         columns = profile.column_summary_approx(cells)
-    out = shapes.join(maybe_broadcast(anchor), "retailer_id", "inner")
+    out = scope.attach_retailer_name(shapes, anchor)
     out = schema.attach_schema_folded(out, resolved_schema)
     out = (out.join(columns, list(model.COL), "left")
            .join(profile.sample_per_shape(stats), list(model.SHAPE), "left")

@@ -78,3 +78,13 @@ def with_active_retailer(df: DataFrame, accounts: DataFrame) -> DataFrame:
     """Keep rows whose retailer has at least one active account row (no multiplying)."""
     ids = active_accounts(accounts).select("retailer_id").distinct()
     return df.join(maybe_broadcast(ids), "retailer_id", "left_semi")
+
+
+def attach_retailer_name(df: DataFrame, retailers: DataFrame) -> DataFrame:
+    """Add `retailer_name`; rows of retailers missing from `retailers` drop out.
+
+    With `anchor_retailer_names` as `retailers` each row keeps one name; with
+    `active_retailers` a retailer with two active names repeats its rows.
+    """
+    return df.join(maybe_broadcast(retailers.select("retailer_id", "retailer_name")),
+                   "retailer_id", "inner")

@@ -271,7 +271,7 @@ def browse_catalog(spark: SparkSession, tables_dir: str, retailer_id: int = RETA
                    dataset_id: int = DATASET, limit: int = 1000) -> DataFrame:
     t = read_tables(spark, tables_dir)
     return explore.browse_catalog(t, retailer_id, dataset_id,
-                                  F.col("product_type").contains(","), limit)
+                                  F.col("product_type").contains(","), limit=limit)
 
 
 def _named_rows(spark: SparkSession, tables_dir: str, retailer_id: int) -> DataFrame:

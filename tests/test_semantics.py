@@ -231,3 +231,28 @@ def test_value_stats_give_shape_counts_and_exact_distincts(spark):
     summary = {r.column_name: (r.total_rows_with_value, r.distinct_values)
                for r in profile.column_summary_exact(stats).collect()}
     assert summary["COLOR"] == (20, 5) and summary["ID"] == (20, 20)
+
+
+def test_audit_can_narrow_to_one_dataset(spark):
+    rows = [row("1", color="red"), row("2", dataset_id=2, color="blue")]
+    t = base(spark, rows, expirations=[{"dataset_id": d, "cutoff_time": CUT} for d in (1, 2)],
+             datasets=[{"dataset_id": d, "archive_time": None} for d in (1, 2)])
+    assert {r.dataset_id for r in audit.attribute_audit(t, R).collect()} == {1, 2}
+    assert {r.dataset_id for r in audit.attribute_audit(t, R, dataset_id=2).collect()} == {2}
+
+
+def test_browse_can_project_custom_keys_and_cuts_in_order(spark):
+    rows = [row(str(i), item_group_id=f"G{i % 2}", product_type="a,b",
+                custom=json.dumps({"colour": f"c{i}"})) for i in range(5)]
+    t = base(spark, rows)
+    got = explore.browse_catalog(t, R, 1, F.col("product_type").contains(","), attrs=["colour"], limit=3)
+    assert got.columns == ["item_group_id", "id", "colour"]
+    assert [tuple(r) for r in got.collect()] == [("G0", "0", "c0"), ("G0", "2", "c2"), ("G0", "4", "c4")]
+    assert explore.limit_products(t.catalog, 2, ordered=False).count() == 2
+
+
+def test_report_can_estimate_distinct_values(spark):
+    t = base(spark, [row(str(i), color=f"c{i % 5}") for i in range(30)])
+    exact = rep.report_parts(t, R).fields.filter(F.col("column_name") == "COLOR").first()
+    approx = rep.report_parts(t, R, exact_distinct=False).fields.filter(F.col("column_name") == "COLOR").first()
+    assert exact.approx_distinct_values == 5 and abs(approx.approx_distinct_values - 5) <= 1
