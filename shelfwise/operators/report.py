@@ -187,14 +187,29 @@ def report_parts(tables: CatalogTables, retailer_id=None, exact_distinct: bool =
         requested = default_requested
     current = scope.current_catalog(catalog, tables.expirations, tables.datasets)
     cells = attribute_cells(current)
+    # The per-value statistics feed four aggregates; they are computed once and
+    # read back from the checkpoint folder rather than once per consumer.
+    stats = materialize(profile.value_stats(cells), "value-stats")
+    return report_parts_from_stats(stats, tables, requested, anchor, retailer_id,
+                                   cells=None if exact_distinct else cells)
+
+
+def report_parts_from_stats(stats: DataFrame, tables: CatalogTables, requested: DataFrame,
+                            anchor: DataFrame | None = None, retailer_id=None,
+                            cells: DataFrame | None = None) -> ReportParts:
+    """The report stages from per-value statistics (`profile.value_stats`).
+
+    This is where an incremental run enters: statistics kept up to date by a
+    stream give the same report as statistics of the whole catalog.  With
+    `cells`, distinct counts are HyperLogLog estimates over them.
+    """
+    if anchor is None:
+        anchor = scope.anchor_retailer_names(tables.accounts)
     resolved = schema.resolve_schema(tables.declared_columns, tables.named_columns, tables.datasets)
     if retailer_id is not None:
         resolved = scope.scope_catalog(resolved, retailer_id)
-    # The per-value statistics feed four aggregates and the labelled rows feed
-    # three record kinds; each is computed once and read back from the
-    # checkpoint folder rather than recomputed from the catalog per consumer.
-    stats = materialize(profile.value_stats(cells), "value-stats")
-    profiled = field_profile(cells, resolved, anchor, exact_distinct, stats)
+    profiled = field_profile(cells, resolved, anchor, cells is None, stats)
+    # The labelled rows feed three record kinds; they are written once too.
     fields = materialize(label_fields(profiled), "field-rows")
     return ReportParts(profiled, fields, dataset_summary(fields),
                        run_summary(fields, requested, anchor), anchor)

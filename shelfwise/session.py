@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "shelfwise") -> SparkSession:
-    """A session with adaptive execution on and the UI off.
+    """A session with adaptive execution on, the UI off and state in RocksDB.
 
     On a cluster, pass the cluster's master and size `shuffle_partitions`
     so that one shuffle partition holds roughly 128-256 MB; adaptive
@@ -26,6 +26,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .getOrCreate()
     )
 

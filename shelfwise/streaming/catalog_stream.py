@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise import model
+from shelfwise.functions import text
 from shelfwise.operators import ingest, scope
 from shelfwise.operators.cells import attribute_cells
-from shelfwise.operators.report import report_parts, stack_report
+from shelfwise.operators.joins import maybe_broadcast
+from shelfwise.operators.report import report_parts_from_stats, stack_report
 from shelfwise.sources import report_table
 from shelfwise.sources.tables import CatalogTables
 
@@ -102,34 +104,81 @@ def stream_catalog_ingest(stream: DataFrame, passing_path: str, quarantine_path:
          .option("path", quarantine_path))
 
 
+def _committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids of folders under `root` whose write finished (`_SUCCESS` present)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def _batch_dir(root: str, batch_id: int) -> str:
+    return os.path.join(root, f"batch={batch_id}")
+
+
 def stream_validation_report(stream: DataFrame, tables: CatalogTables, work_path: str,
                              checkpoint: str) -> None:
     """Keep a per-retailer report table up to date as catalog files arrive.
 
-    Each batch's raw rows are stored under their batch id (a replayed batch
-    overwrites its own folder), then the report of every retailer touched by
-    the batch is recomputed from all rows received so far and merged into
-    the report table, replacing that retailer's previous rows.
+    The per-value statistics of the report (cell count and smallest product id
+    of every distinct value of every attribute) are a streaming aggregate in
+    the state store.  Each micro-batch emits the values it changed; they are
+    upserted into a statistics table versioned by batch id, a small manifest
+    records which version holds each retailer's statistics, and the report of
+    every retailer touched by the batch is rebuilt from its statistics alone
+    (never from raw rows) and merged into the report table.  Every write of
+    batch N goes to folders named N and reads only earlier committed
+    versions, so a replayed batch rewrites the same result.
     """
     spark = stream.sparkSession
-    received = os.path.join(work_path, "received")
+    stats_root = os.path.join(work_path, "value-stats")
+    manifest_root = os.path.join(work_path, "manifest")
     reports = os.path.join(work_path, "report")
-
     active = scope.anchor_retailer_names(tables.accounts).select("retailer_id")
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(received, f"batch={batch_id:012d}"))
+    key = list(model.COL) + ["column_value"]
+
+    cells = attribute_cells(scope.current_catalog(stream, tables.expirations, tables.datasets))
+    running = cells.groupBy(*key).agg(F.count(F.lit(1)).alias("n_cells"),
+                                      F.min("product_id").alias("min_product_id"))
+
+    def refresh(updated: DataFrame, batch_id: int) -> None:
+        updated = updated.withColumns({
+            "type_guess": text.type_guess(F.col("column_value")),
+            "value_len": text.value_len(F.col("column_value")),
+        })
+        touched = updated.select("retailer_id").distinct()
+        earlier = [v for v in _committed_versions(spark, manifest_root) if v < batch_id]
+        if earlier:
+            manifest = spark.read.parquet(_batch_dir(manifest_root, earlier[-1]))
+            held = manifest.join(touched, "retailer_id", "left_semi")
+            stored = (spark.read.parquet(stats_root).filter(F.col("batch") < batch_id)
+                      .withColumn("retailer_id", F.col("retailer_id").cast("long"))
+                      .join(maybe_broadcast(held), ["retailer_id", "batch"], "left_semi")
+                      .drop("batch"))
+            merged = stored.join(updated.select(*key), key, "left_anti").unionByName(updated)
+            kept = manifest.join(touched, "retailer_id", "left_anti")
+        else:
+            merged = updated
+            kept = None
+        merged.write.mode("overwrite").partitionBy("retailer_id").parquet(_batch_dir(stats_root, batch_id))
+        fresh = touched.withColumn("batch", F.lit(batch_id))
+        (fresh if kept is None else kept.unionByName(fresh)).write.mode("overwrite").parquet(
+            _batch_dir(manifest_root, batch_id))
         # The first batch reports every active retailer, so each has its run row
         # even before any of its rows arrive; later batches redo touched ones.
-        touched = active if batch_id == 0 else batch.select("retailer_id").distinct().join(
-            active, "retailer_id", "left_semi")
-        so_far = spark.read.schema(model.CATALOG_SCHEMA).parquet(os.path.join(received, "batch=*"))
-        so_far = so_far.join(touched, "retailer_id", "left_semi")
-        parts = report_parts(CatalogTables(so_far, tables.accounts, tables.expirations,
-                                           tables.datasets, tables.declared_columns,
-                                           tables.named_columns),
-                             retailer_id=None, requested=touched)
-        rows = stack_report(parts.runs, parts.datasets, parts.fields)
-        report_table.merge_by_retailer(rows, reports)
-
-    _run(stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint))
+        requested = active if batch_id == 0 else touched.join(active, "retailer_id", "left_semi")
+        stats = (spark.read.parquet(_batch_dir(stats_root, batch_id))
+                 .withColumn("retailer_id", F.col("retailer_id").cast("long"))
+                 .join(requested, "retailer_id", "left_semi"))
+        parts = report_parts_from_stats(stats, tables, requested)
+        report_table.merge_by_retailer(stack_report(parts.runs, parts.datasets, parts.fields), reports)
+
+    _run(running.writeStream.outputMode("update").foreachBatch(refresh)
+         .option("checkpointLocation", checkpoint))
