@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise import model
+from shelfwise.functions import custom as cj
 from shelfwise.functions import text
 from shelfwise.operators import schema, scope
 from shelfwise.operators.cells import custom_key_cells, row_attribute_names
@@ -214,3 +215,23 @@ def product_type_escaping_scan(cells: DataFrame) -> DataFrame:
             .withColumn("quote_count", text.quote_count(v))
             .select("retailer_id", "dataset_id", "column_name", "column_value",
                     "quote_count", "n_cells"))
+
+
+def custom_value_types(current: DataFrame) -> DataFrame:
+    """Per dataset and exact custom key, how many values have each JSON type.
+
+    Types are string, number, boolean, array, object and null.  A key that
+    mixes `5` and `"5"` splits the audit's distinct values and is worth a
+    declared type; this view finds such keys before the audit does.
+    """
+    values = current.select("retailer_id", "dataset_id",
+                            F.explode(cj.custom_json_map(F.col("custom"))).alias("key", "value"))
+    j = F.col("value")["json"]
+    kind = (F.when(j == F.lit("null"), F.lit("null"))
+            .when(j.startswith('"'), F.lit("string"))
+            .when(j.isin("true", "false"), F.lit("boolean"))
+            .when(j.startswith("["), F.lit("array"))
+            .when(j.startswith("{"), F.lit("object"))
+            .otherwise(F.lit("number")))
+    return values.groupBy("retailer_id", "dataset_id", "key", kind.alias("json_type")).agg(
+        F.count(F.lit(1)).cast("long").alias("n_values"))

@@ -200,6 +200,11 @@ def custom_attribute_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.custom_attribute_keys(_current(spark, tables_dir))
 
 
+def custom_value_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JSON value types per custom key of the current rows."""
+    return quality.custom_value_types(_current(spark, tables_dir))
+
+
 def custom_key_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.custom_key_case_variants(quality.custom_attribute_keys(_current(spark, tables_dir)))
 
