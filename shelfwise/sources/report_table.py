@@ -1,27 +1,81 @@
-"""A persistent report table, partitioned by retailer and merged per retailer."""
+"""A persistent report table whose retailers are replaced atomically.
+
+The table is a folder with two parts:
+
+* `data/version=N/retailer_id=R/` holds the rows of retailer R as written
+  by merge N;
+* `manifest/version=N/` lists, for every retailer, the version that holds
+  its current rows.
+
+A merge writes the new rows under the next version, then writes the next
+manifest.  Spark writes a manifest's `_SUCCESS` marker last, and readers use
+the newest manifest that has one, so they see either all of a merge or none
+of it: a retailer's rows are never half replaced, and a failed merge leaves
+the table as it was.  Merges are expected from one writer at a time.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise import model
+from shelfwise.operators.joins import maybe_broadcast
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_versions(spark: SparkSession, root: str, prefix: str = "version=") -> list[int]:
+    """Ids of the subfolders `<prefix>N` of `root` whose write finished."""
+    jvm, path, fs = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name[len(prefix):]))
+    return sorted(out)
+
+
+def _manifest(spark: SparkSession, path: str, version: int) -> DataFrame:
+    return spark.read.parquet(os.path.join(path, "manifest", f"version={version}"))
 
 
-def merge_by_retailer(rows: DataFrame, path: str) -> None:
-    """Replace every retailer partition present in `rows`, leave the others.
+def merge_by_retailer(rows: DataFrame, path: str) -> int:
+    """Replace the rows of every retailer present in `rows`; returns the new version.
 
-    Dynamic partition overwrite stages the new files and swaps in only the
-    partitions written, so re-running a retailer replaces its rows instead of
-    appending a second copy.  Callers include each retailer's run row, so a
-    re-run retailer always writes its partition even without field rows.
+    Callers include each retailer's run row, so a re-run retailer always
+    appears in `rows` even without field rows.
     """
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("retailer_id").parquet(path))
+    spark = rows.sparkSession
+    done = committed_versions(spark, os.path.join(path, "manifest"))
+    version = done[-1] + 1 if done else 0
+    data = os.path.join(path, "data", f"version={version}")
+    rows.write.mode("overwrite").partitionBy("retailer_id").parquet(data)
+    touched = (spark.read.parquet(data).select(F.col("retailer_id").cast("long")).distinct()
+               .withColumn("version", F.lit(version)))
+    if done:
+        kept = _manifest(spark, path, done[-1]).join(touched.select("retailer_id"), "retailer_id", "left_anti")
+        touched = kept.unionByName(touched)
+    touched.write.mode("overwrite").parquet(os.path.join(path, "manifest", f"version={version}"))
+    return version
 
 
 def read_report_table(spark: SparkSession, path: str) -> DataFrame:
-    """The merged table in report column order and types (the partition
-    column included, which Parquet discovery would otherwise type itself)."""
-    return spark.read.parquet(path).select(*[
-        F.col(f.name).cast(f.dataType).alias(f.name) for f in model.REPORT_SCHEMA.fields])
+    """The current rows of every retailer, in report column order and types."""
+    done = committed_versions(spark, os.path.join(path, "manifest"))
+    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in model.REPORT_SCHEMA.fields]
+    if not done:
+        return spark.createDataFrame([], model.REPORT_SCHEMA)
+    current = maybe_broadcast(_manifest(spark, path, done[-1]))
+    data = (spark.read.parquet(os.path.join(path, "data"))
+            .filter(F.col("version") <= done[-1])
+            .withColumn("retailer_id", F.col("retailer_id").cast("long")))
+    return data.join(current, ["retailer_id", "version"], "left_semi").select(*columns)

@@ -104,21 +104,6 @@ def stream_catalog_ingest(stream: DataFrame, passing_path: str, quarantine_path:
          .option("path", quarantine_path))
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of folders under `root` whose write finished (`_SUCCESS` present)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 def _batch_dir(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch={batch_id}")
 
@@ -154,7 +139,7 @@ def stream_validation_report(stream: DataFrame, tables: CatalogTables, work_path
             "value_len": text.value_len(F.col("column_value")),
         })
         touched = updated.select("retailer_id").distinct()
-        earlier = [v for v in _committed_versions(spark, manifest_root) if v < batch_id]
+        earlier = [v for v in report_table.committed_versions(spark, manifest_root, "batch=") if v < batch_id]
         if earlier:
             manifest = spark.read.parquet(_batch_dir(manifest_root, earlier[-1]))
             held = manifest.join(touched, "retailer_id", "left_semi")

@@ -152,3 +152,17 @@ def test_report_sections_are_written_per_retailer(spark):
     text = "".join(open(os.path.join(sample, f), encoding="utf-8").read()
                    for f in sorted(os.listdir(sample)) if f.startswith("part-"))
     assert text.startswith("Executive summary: ")
+
+
+def test_an_unfinished_merge_is_invisible(spark):
+    t = read_tables(spark, tables_dir("sf0.001"))
+    path = os.path.join(_scratch(), "table")
+    one = rep.validation_report(t, 1001, ordered=False)
+    assert report_table.merge_by_retailer(one, path) == 0
+    before = normalize(report_table.read_report_table(spark, path).collect())
+    # A merge that wrote its rows but died before its manifest: made-up rows for the test.
+    stray = one.withColumn("issue_reason", F.lit("stray"))
+    stray.write.partitionBy("retailer_id").parquet(os.path.join(path, "data", "version=1"))
+    assert normalize(report_table.read_report_table(spark, path).collect()) == before
+    assert report_table.merge_by_retailer(one, path) == 1
+    assert normalize(report_table.read_report_table(spark, path).collect()) == before
