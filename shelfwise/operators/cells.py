@@ -72,10 +72,13 @@ def raw_cells(rows: DataFrame, standard_columns: list[str] | None = None) -> Dat
     their scale, booleans read true/false, timestamps yyyy-MM-dd HH:mm:ss plus
     any fraction); custom keys keep their case and read as text.  A key in
     both sources gives two cells.  The two sources are separate narrow reads
-    of the same rows, so each reads only the columns it needs.
+    of the same rows, so each reads only the columns it needs; `from_custom`
+    tells them apart (a custom NULL is a JSON null, a standard NULL is not).
     """
     columns = standard_columns if standard_columns is not None else report_attribute_columns(rows)
-    return standard_cells(rows, columns).unionByName(custom_key_cells(rows))
+    standard = standard_cells(rows, columns).withColumn("from_custom", F.lit(False))
+    custom = custom_key_cells(rows).withColumn("from_custom", F.lit(True))
+    return standard.unionByName(custom)
 
 
 def drop_blank_values(cells: DataFrame) -> DataFrame:

@@ -58,12 +58,17 @@ def compare_declared_types(observed: DataFrame, declared: DataFrame) -> DataFram
 def value_domains(raw: DataFrame, max_values: int = 10) -> DataFrame:
     """Possible values of attributes with 1..max_values distinct non-blank values.
 
+    `raw` holds unfiltered cells with `from_custom` (as `raw_cells` gives them).
+
     Distinct trimmed values are ranked per attribute and only the first
     `max_values + 1` are kept (a partial top-k before the shuffle), so no
     attribute with many values is ever gathered in one place.
     """
     v = F.col("column_value")
-    blanks = raw.groupBy(*COL).agg((_count_if(text.is_blank(v)) > 0).alias("has_blank"))
+    # Blank: a custom JSON null, or text that is empty after trimming spaces.
+    # A standard column's SQL NULL is an absent value, not a blank one.
+    blank = (F.col("from_custom") & v.isNull()) | (F.trim(v) == F.lit(""))
+    blanks = raw.groupBy(*COL).agg((_count_if(F.coalesce(blank, F.lit(False))) > 0).alias("has_blank"))
     distinct = (raw.filter(~text.is_blank(v)).select(*COL, F.trim(v).alias("value")).distinct())
     w = Window.partitionBy(*COL).orderBy("value")
     head = distinct.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= max_values + 1)

@@ -256,3 +256,17 @@ def test_report_can_estimate_distinct_values(spark):
     exact = rep.report_parts(t, R).fields.filter(F.col("column_name") == "COLOR").first()
     approx = rep.report_parts(t, R, exact_distinct=False).fields.filter(F.col("column_name") == "COLOR").first()
     assert exact.approx_distinct_values == 5 and abs(approx.approx_distinct_values - 5) <= 1
+
+
+def test_value_domains_cap_constant_and_blank(spark):
+    from shelfwise.operators import types
+    from shelfwise.operators.cells import raw_cells
+    rows = ([row(str(i), color=f"c{i}", brand="same ", size=None,
+                 custom=json.dumps({"k": None if i == 0 else "v", "w": f"w{i % 10}"})) for i in range(11)]
+            + [row("x", brand=" same", color="c0", custom=json.dumps({"w": "  "}))])
+    t = base(spark, rows)
+    got = {r.column_name: r for r in types.value_domains(raw_cells(scope.current_catalog(*_cur(t)))).collect()}
+    assert "COLOR" not in got and "SIZE" not in got          # 11 colours; no size at all
+    assert (got["BRAND"].values, got["BRAND"].is_constant, got["BRAND"].has_blank) == (["same"], True, False)
+    assert (got["k"].values, got["k"].has_blank) == (["v"], True)   # a JSON null is blank
+    assert len(got["w"].values) == 10 and got["w"].has_blank       # spaces only are blank
