@@ -25,12 +25,6 @@ def _variant(custom: Column) -> Column:
     return F.try_parse_json(custom)
 
 
-def is_valid_object(custom: Column) -> Column:
-    """True when `custom` is one JSON object with distinct keys."""
-    return (_variant(custom).isNotNull()
-            & F.from_json(custom, TEXT_MAP).isNotNull())
-
-
 def custom_text_map(custom: Column) -> Column:
     """key -> value text for a valid object; NULL otherwise."""
     return F.when(_variant(custom).isNotNull(), F.from_json(custom, TEXT_MAP))

@@ -20,7 +20,7 @@ from shelfwise import model
 from shelfwise.operators import audit, cells as cell_ops, explore, ingest, profile, quality
 from shelfwise.operators import report as rep
 from shelfwise.operators import schema, scope, types, views
-from shelfwise.session import new_work_dir
+from shelfwise.session import materialize, new_work_dir
 from shelfwise.sources import report_csv, report_table
 from shelfwise.sources.tables import read_table, read_tables, scan_catalog
 
@@ -418,7 +418,8 @@ def run_completeness(spark: SparkSession, tables_dir: str,
 def report_sections(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Stakeholder report lines for every retailer, also written as text per retailer."""
     report = _report(spark, tables_dir, None)
-    sections = views.report_sections(report, views.retailers_of(report))
+    # Written as text and returned as rows: computed once, read twice.
+    sections = materialize(views.report_sections(report, views.retailers_of(report)), "report-lines")
     path = out_path or new_work_dir(spark, "report-sections")
     views.write_report_sections(sections, path)
     return sections
