@@ -14,11 +14,10 @@ BROADCAST_CONF = "shelfwise.broadcast.maxBytes"
 
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of a plan, or None when unavailable."""
-    try:
-        stats = df._jdf.queryExecution().optimizedPlan().stats()
-        return int(stats.sizeInBytes().toString())
-    except Exception:
+    jdf = getattr(df, "_jdf", None)
+    if jdf is None:
         return None
+    return int(str(jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def broadcast_limit(df: DataFrame) -> int:

@@ -36,21 +36,34 @@ def live_cutoffs(expirations: DataFrame, datasets: DataFrame) -> DataFrame:
             .select("dataset_id", "cutoff_time"))
 
 
+def cutoff_lists(expirations: DataFrame) -> DataFrame:
+    """One row per dataset with the list of its non-NULL cutoffs (repeats kept)."""
+    return (expirations.filter(F.col("cutoff_time").isNotNull())
+            .groupBy("dataset_id").agg(F.collect_list("cutoff_time").alias("_cutoffs")))
+
+
+def live_info_counts(datasets: DataFrame) -> DataFrame:
+    """One row per dataset with its number of unarchived info rows."""
+    return (datasets.filter(F.col("archive_time").isNull())
+            .groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_live")))
+
+
 def current_catalog(catalog: DataFrame, expirations: DataFrame, datasets: DataFrame) -> DataFrame:
     """Catalog rows at or after their dataset's cutoff, in unarchived datasets.
 
     Every version at or after the cutoff stays (this is not newest-per-product).
-    A dataset without a cutoff or info row vanishes.  The small configuration
-    side is broadcast when its size allows; the row gains `cutoff_time`.
+    A dataset without a cutoff or info row vanishes.  Each catalog row meets
+    one row per dataset from each configuration table (its cutoff list and
+    its live info count), so both sides are single-table aggregates whose
+    size is bounded by their table and which are broadcast when that bound
+    allows; the row then repeats once per passing cutoff and live info row,
+    and gains `cutoff_time`.
     """
-    cutoffs = maybe_broadcast(live_cutoffs(expirations, datasets)).alias("cut")
-    joined = catalog.alias("cat").join(
-        cutoffs,
-        (F.col("cat.dataset_id") == F.col("cut.dataset_id"))
-        & (F.col("cat.update_time") >= F.col("cut.cutoff_time")),
-        "inner",
-    )
-    return joined.select(*[F.col(f"cat.{c}") for c in catalog.columns], F.col("cut.cutoff_time"))
+    joined = (catalog.join(maybe_broadcast(cutoff_lists(expirations)), "dataset_id", "inner")
+              .join(maybe_broadcast(live_info_counts(datasets)), "dataset_id", "inner"))
+    passing = F.filter(F.col("_cutoffs"), lambda c: c <= F.col("update_time"))
+    repeated = F.flatten(F.transform(passing, lambda c: F.array_repeat(c, F.col("_live").cast("int"))))
+    return joined.select(*catalog.columns, F.explode(repeated).alias("cutoff_time"))
 
 
 def active_accounts(accounts: DataFrame) -> DataFrame:
