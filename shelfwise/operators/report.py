@@ -8,7 +8,7 @@ requested retailer.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,11 +39,13 @@ SUMMARY_COLUMNS = ("record_type", "retailer_id", "retailer_name", "dataset_id",
                    "dataset_name", "severity", "issue_reason")
 
 
-def field_profile(cells: DataFrame, resolved_schema: DataFrame, anchor: DataFrame,
+def field_profile(cells: DataFrame, tables: CatalogTables, anchor: DataFrame,
                   exact_distinct: bool = True, stats: DataFrame | None = None) -> DataFrame:
     """One row per dataset, attribute and shape (and per matching schema row).
 
-    Only retailers present in `anchor` (one name each) produce rows.  With
+    Only retailers present in `anchor` (one name each) produce rows.  The
+    declarations come from `tables` and match ignoring case, as
+    `resolve_schema` pairs them with dataset names and info rows.  With
     `exact_distinct`, `approx_distinct_values` holds the exact count, which
     comes free from the per-value aggregate; otherwise a HyperLogLog estimate.
     `stats` is the cells' `value_stats` when the caller already has it.
@@ -57,7 +59,7 @@ def field_profile(cells: DataFrame, resolved_schema: DataFrame, anchor: DataFram
     else:
         columns = profile.column_summary_approx(cells)
     out = scope.attach_retailer_name(shapes, anchor)
-    out = schema.attach_schema_folded(out, resolved_schema)
+    out = schema.attach_declarations(out, tables.declared_columns, tables.named_columns, tables.datasets)
     out = (out.join(columns, list(model.COL), "left")
            .join(profile.sample_per_shape(stats), list(model.SHAPE), "left")
            .join(profile.longest_values(stats), list(model.COL), "left"))
@@ -205,10 +207,11 @@ def report_parts_from_stats(stats: DataFrame, tables: CatalogTables, requested:
     """
     if anchor is None:
         anchor = scope.anchor_retailer_names(tables.accounts)
-    resolved = schema.resolve_schema(tables.declared_columns, tables.named_columns, tables.datasets)
     if retailer_id is not None:
-        resolved = scope.scope_catalog(resolved, retailer_id)
-    profiled = field_profile(cells, resolved, anchor, cells is None, stats)
+        tables = replace(tables,
+                         declared_columns=scope.scope_catalog(tables.declared_columns, retailer_id),
+                         named_columns=scope.scope_catalog(tables.named_columns, retailer_id))
+    profiled = field_profile(cells, tables, anchor, cells is None, stats)
     # The labelled rows feed three record kinds; they are written once too.
     fields = materialize(label_fields(profiled), "field-rows")
     return ReportParts(profiled, fields, dataset_summary(fields),

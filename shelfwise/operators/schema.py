@@ -80,3 +80,39 @@ def declared_type_folded(df: DataFrame, declared: DataFrame) -> DataFrame:
     cond = ((F.col("retailer_id") == F.col("_s_r")) & (F.col("dataset_id") == F.col("_s_d"))
             & (F.upper(F.col("column_name")) == F.col("_s_name")))
     return df.join(maybe_broadcast(one), cond, "left").drop("_s_r", "_s_d", "_s_name")
+
+
+def attach_declarations(df: DataFrame, declared: DataFrame, named: DataFrame,
+                        datasets: DataFrame) -> DataFrame:
+    """Add `dataset_name` and `column_type` as a left join to `resolve_schema`.
+
+    The result equals `attach_schema_folded(df, resolve_schema(...))`, but no
+    side is a join of configuration tables, whose size the optimizer can only
+    guess as a product: the deduplicated declarations (kept for datasets with
+    an info row), the info-row count per dataset and the list of names per
+    dataset are each bounded by their own table and broadcast when small.
+    The row then repeats once per name and info row, as the joined schema
+    would repeat it.
+    """
+    info = datasets.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_s_info"))
+    decl = (dedupe_schema(declared).join(info.select("dataset_id"), "dataset_id", "left_semi")
+            .select(F.col("retailer_id").alias("_s_r"), F.col("dataset_id").alias("_s_d"),
+                    F.upper("column_name").alias("_s_name"), F.col("column_type").alias("_s_type"),
+                    F.lit(True).alias("_s_hit")))
+    names = (dataset_names(named).groupBy("retailer_id", "dataset_id")
+             .agg(F.collect_list(F.struct("dataset_name")).alias("_s_names"))
+             .select(F.col("retailer_id").alias("_n_r"), F.col("dataset_id").alias("_n_d"), "_s_names"))
+    cond = ((F.col("retailer_id") == F.col("_s_r")) & (F.col("dataset_id") == F.col("_s_d"))
+            & (F.upper(F.col("column_name")) == F.col("_s_name")))
+    out = (df.join(maybe_broadcast(decl), cond, "left")
+           .join(maybe_broadcast(info.withColumnRenamed("dataset_id", "_i_d")),
+                 F.col("dataset_id") == F.col("_i_d"), "left")
+           .join(maybe_broadcast(names), (F.col("retailer_id") == F.col("_n_r"))
+                 & (F.col("dataset_id") == F.col("_n_d")), "left"))
+    hit = F.coalesce(F.col("_s_hit"), F.lit(False))
+    no_name = F.array(F.struct(F.lit(None).cast("string").alias("dataset_name")))
+    per_name = F.coalesce(F.col("_s_names"), no_name)
+    expanded = F.when(hit, F.flatten(F.array_repeat(per_name, F.col("_s_info").cast("int")))).otherwise(no_name)
+    return (out.select(*df.columns, F.explode(expanded).alias("_s_one"),
+                       F.when(hit, F.col("_s_type")).alias("column_type"))
+            .select(*df.columns, F.col("_s_one")["dataset_name"].alias("dataset_name"), "column_type"))

@@ -83,3 +83,16 @@ def test_views_cover_every_retailer(spark, all_report):
     assert all("Nothing blocks" in r.summary for r in calm)
     clients = jobs.client_summary(spark, folder)
     assert clients.filter(F.col("next_steps").isNull()).count() == 0
+
+
+def test_bounded_schema_match_equals_the_joined_schema(spark):
+    from shelfwise.operators import profile, schema, scope
+    from shelfwise.operators.cells import attribute_cells
+    t = read_tables(spark, tables_dir("odd"))
+    cells = attribute_cells(scope.current_catalog(t.catalog, t.expirations, t.datasets))
+    shapes = profile.shape_counts(profile.value_stats(cells, with_sample_id=False))
+    joined = schema.attach_schema_folded(
+        shapes, schema.resolve_schema(t.declared_columns, t.named_columns, t.datasets))
+    bounded = schema.attach_declarations(shapes, t.declared_columns, t.named_columns, t.datasets)
+    cols = sorted(joined.columns)
+    assert normalize(bounded.select(*cols).collect()) == normalize(joined.select(*cols).collect())
