@@ -68,14 +68,37 @@ def merge_by_retailer(rows: DataFrame, path: str) -> int:
     return version
 
 
-def read_report_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of every retailer, in report column order and types."""
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """Every retailer's rows as of the newest committed merge; None before the first."""
     done = committed_versions(spark, os.path.join(path, "manifest"))
-    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in model.REPORT_SCHEMA.fields]
     if not done:
-        return spark.createDataFrame([], model.REPORT_SCHEMA)
+        return None
     current = maybe_broadcast(_manifest(spark, path, done[-1]))
     data = (spark.read.parquet(os.path.join(path, "data"))
             .filter(F.col("version") <= done[-1])
             .withColumn("retailer_id", F.col("retailer_id").cast("long")))
-    return data.join(current, ["retailer_id", "version"], "left_semi").select(*columns)
+    return data.join(current, ["retailer_id", "version"], "left_semi").drop("version")
+
+
+def upsert_by_key(rows: DataFrame, path: str, key: list[str]) -> int:
+    """Insert or replace rows by `key` (which includes retailer_id); returns the version.
+
+    Only the retailers present in `rows` are rewritten: their stored rows
+    whose key is not in `rows` are kept, the others are replaced.
+    """
+    spark = rows.sparkSession
+    stored = read_current(spark, path)
+    if stored is not None:
+        touched = rows.select("retailer_id").distinct()
+        kept = (stored.join(maybe_broadcast(touched), "retailer_id", "left_semi")
+                .join(rows.select(*key), key, "left_anti"))
+        rows = kept.unionByName(rows)
+    return merge_by_retailer(rows, path)
+
+
+def read_report_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of every retailer, in report column order and types."""
+    current = read_current(spark, path)
+    if current is None:
+        return spark.createDataFrame([], model.REPORT_SCHEMA)
+    return current.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in model.REPORT_SCHEMA.fields])

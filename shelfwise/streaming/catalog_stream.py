@@ -63,30 +63,32 @@ def stream_current_catalog(stream: DataFrame, expirations: DataFrame, datasets:
 
 def stream_shape_counts(stream: DataFrame, expirations: DataFrame, datasets: DataFrame,
                         out_path: str, checkpoint: str) -> None:
-    """Running cells per dataset, attribute and shape, rewritten as batches arrive.
+    """Running cells per dataset, attribute and shape, kept in a table as batches arrive.
 
-    The counts are a streaming aggregate held in the state store; each batch
-    writes the complete result to a folder named by its batch id, and a
-    pointer file names the latest finished folder.
+    The counts are a streaming aggregate held in the state store.  Each
+    micro-batch emits only the groups it changed (update mode), and they are
+    upserted into a per-retailer versioned table, so a batch rewrites only
+    the retailers it touched.
     """
     cells = attribute_cells(scope.current_catalog(stream, expirations, datasets))
     counts = cells.groupBy(*model.SHAPE).agg(F.count(F.lit(1)).cast("long").alias("k"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(out_path, f"batch={batch_id:012d}")
-        batch.write.mode("overwrite").parquet(target)
+        changed = batch.persist()
+        report_table.upsert_by_key(changed, out_path, list(model.SHAPE))
+        changed.unpersist()
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish)
+    _run(counts.writeStream.outputMode("update").foreachBatch(publish)
          .option("checkpointLocation", checkpoint))
 
 
-def read_latest_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """The newest complete result written by `stream_shape_counts`."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out_path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(s.getPath().getName() for s in fs.listStatus(jvm_path)
-                   if s.getPath().getName().startswith("batch="))
-    return spark.read.parquet(os.path.join(out_path, names[-1]))
+def read_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The counts table written by `stream_shape_counts`."""
+    current = report_table.read_current(spark, out_path)
+    if current is None:
+        return spark.createDataFrame([], "retailer_id long, dataset_id long, column_name string, "
+                                         "type_guess string, k long")
+    return current.select(*model.SHAPE, "k")
 
 
 def stream_catalog_ingest(stream: DataFrame, passing_path: str, quarantine_path: str,
@@ -104,10 +106,6 @@ def stream_catalog_ingest(stream: DataFrame, passing_path: str, quarantine_path:
          .option("path", quarantine_path))
 
 
-def _batch_dir(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"batch={batch_id}")
-
-
 def stream_validation_report(stream: DataFrame, tables: CatalogTables, work_path: str,
                              checkpoint: str) -> None:
     """Keep a per-retailer report table up to date as catalog files arrive.
@@ -115,16 +113,14 @@ def stream_validation_report(stream: DataFrame, tables: CatalogTables, work_path
     The per-value statistics of the report (cell count and smallest product id
     of every distinct value of every attribute) are a streaming aggregate in
     the state store.  Each micro-batch emits the values it changed; they are
-    upserted into a statistics table versioned by batch id, a small manifest
-    records which version holds each retailer's statistics, and the report of
+    upserted into a per-retailer versioned statistics table, and the report of
     every retailer touched by the batch is rebuilt from its statistics alone
-    (never from raw rows) and merged into the report table.  Every write of
-    batch N goes to folders named N and reads only earlier committed
-    versions, so a replayed batch rewrites the same result.
+    (never from raw rows) and merged into the report table.  Both tables
+    commit through a manifest, and a replayed batch upserts the same values
+    again, so the result does not depend on restarts.
     """
     spark = stream.sparkSession
-    stats_root = os.path.join(work_path, "value-stats")
-    manifest_root = os.path.join(work_path, "manifest")
+    stats_path = os.path.join(work_path, "value-stats")
     reports = os.path.join(work_path, "report")
     active = scope.anchor_retailer_names(tables.accounts).select("retailer_id")
     key = list(model.COL) + ["column_value"]
@@ -134,36 +130,21 @@ def stream_validation_report(stream: DataFrame, tables: CatalogTables, work_path
                                       F.min("product_id").alias("min_product_id"))
 
     def refresh(updated: DataFrame, batch_id: int) -> None:
+        # The changed values are read several times below; keep them for the batch.
         updated = updated.withColumns({
             "type_guess": text.type_guess(F.col("column_value")),
             "value_len": text.value_len(F.col("column_value")),
-        })
-        touched = updated.select("retailer_id").distinct()
-        earlier = [v for v in report_table.committed_versions(spark, manifest_root, "batch=") if v < batch_id]
-        if earlier:
-            manifest = spark.read.parquet(_batch_dir(manifest_root, earlier[-1]))
-            held = manifest.join(touched, "retailer_id", "left_semi")
-            stored = (spark.read.parquet(stats_root).filter(F.col("batch") < batch_id)
-                      .withColumn("retailer_id", F.col("retailer_id").cast("long"))
-                      .join(maybe_broadcast(held), ["retailer_id", "batch"], "left_semi")
-                      .drop("batch"))
-            merged = stored.join(updated.select(*key), key, "left_anti").unionByName(updated)
-            kept = manifest.join(touched, "retailer_id", "left_anti")
-        else:
-            merged = updated
-            kept = None
-        merged.write.mode("overwrite").partitionBy("retailer_id").parquet(_batch_dir(stats_root, batch_id))
-        fresh = touched.withColumn("batch", F.lit(batch_id))
-        (fresh if kept is None else kept.unionByName(fresh)).write.mode("overwrite").parquet(
-            _batch_dir(manifest_root, batch_id))
+        }).persist()
+        report_table.upsert_by_key(updated, stats_path, key)
         # The first batch reports every active retailer, so each has its run row
         # even before any of its rows arrive; later batches redo touched ones.
+        touched = updated.select("retailer_id").distinct()
         requested = active if batch_id == 0 else touched.join(active, "retailer_id", "left_semi")
-        stats = (spark.read.parquet(_batch_dir(stats_root, batch_id))
-                 .withColumn("retailer_id", F.col("retailer_id").cast("long"))
-                 .join(requested, "retailer_id", "left_semi"))
+        stored = report_table.read_current(spark, stats_path)
+        stats = stored.join(maybe_broadcast(requested), "retailer_id", "left_semi")
         parts = report_parts_from_stats(stats, tables, requested)
         report_table.merge_by_retailer(stack_report(parts.runs, parts.datasets, parts.fields), reports)
+        updated.unpersist()
 
     _run(running.writeStream.outputMode("update").foreachBatch(refresh)
          .option("checkpointLocation", checkpoint))

@@ -39,7 +39,7 @@ def stream_shape_counts(spark: SparkSession, tables_dir: str, work: str | None =
     out, ckpt = os.path.join(work, "counts"), os.path.join(work, "checkpoint")
     for _ in range(2):
         cs.stream_shape_counts(_stream(spark, tables_dir), t.expirations, t.datasets, out, ckpt)
-    return cs.read_latest_counts(spark, out).select(*model.SHAPE, "k")
+    return cs.read_counts(spark, out)
 
 
 def stream_catalog_ingest(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:

@@ -117,7 +117,7 @@ def test_streams_resume_after_restart(spark):
         normalize(want_current.collect())
     want_shapes = shape_counts(value_stats(attribute_cells(
         scope.current_catalog(t.catalog, t.expirations, t.datasets)), with_sample_id=False))
-    assert normalize(cs.read_latest_counts(spark, shapes_out).select(*model.SHAPE, "k").collect()) == \
+    assert normalize(cs.read_counts(spark, shapes_out).collect()) == \
         normalize(want_shapes.collect())
     _, failing = ingest.split_ingest(t.catalog)
     assert normalize(spark.read.parquet(quarantine).select(*ingest.QUARANTINE_COLUMNS).collect()) == \
