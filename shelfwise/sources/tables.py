@@ -50,11 +50,30 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer input splits than task slots over all slots.
+
+    A table stored as one file with one row group is a single split, so all
+    the work downstream of its scan (the cell unpivot, the map-side
+    aggregation) would run in one task while the other slots idle.  Such a
+    scan is repartitioned round-robin to the default parallelism; filters
+    and column pruning still reach the scan through the repartition.  A
+    large table already has more splits than slots and is returned as it
+    is, without a shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def scan_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide product table; `custom` stays JSON text until it is needed."""
-    return read_table(spark, tables_dir, "catalog")
+    return spread_small_scan(read_table(spark, tables_dir, "catalog"))
 
 
 def read_tables(spark: SparkSession, tables_dir: str) -> CatalogTables:
     """All six tables of a folder; scans are lazy, so unused ones cost nothing."""
-    return CatalogTables(**{name: read_table(spark, tables_dir, name) for name in TABLE_FILES})
+    tables = {name: read_table(spark, tables_dir, name) for name in TABLE_FILES}
+    tables["catalog"] = spread_small_scan(tables["catalog"])
+    return CatalogTables(**tables)
