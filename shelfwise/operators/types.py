@@ -60,19 +60,23 @@ def value_domains(raw: DataFrame, max_values: int = 10) -> DataFrame:
 
     `raw` holds unfiltered cells with `from_custom` (as `raw_cells` gives them).
 
-    Distinct trimmed values are ranked per attribute and only the first
-    `max_values + 1` are kept (a partial top-k before the shuffle), so no
-    attribute with many values is ever gathered in one place.
+    One aggregate keyed by attribute and trimmed value serves both outputs:
+    every blank or absent cell of an attribute falls into that attribute's
+    NULL-value group, which carries the blank flag.  Values are then ranked
+    per attribute with the NULL group first, and only the first
+    `max_values + 2` rows are kept (a partial top-k before the shuffle), so
+    no attribute with many values is ever gathered in one place.
     """
     v = F.col("column_value")
     # Blank: a custom JSON null, or text that is empty after trimming spaces.
     # A standard column's SQL NULL is an absent value, not a blank one.
     blank = (F.col("from_custom") & v.isNull()) | (F.trim(v) == F.lit(""))
-    blanks = raw.groupBy(*COL).agg((_count_if(F.coalesce(blank, F.lit(False))) > 0).alias("has_blank"))
-    distinct = (raw.filter(~text.is_blank(v)).select(*COL, F.trim(v).alias("value")).distinct())
-    w = Window.partitionBy(*COL).orderBy("value")
-    head = distinct.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= max_values + 1)
-    g = head.groupBy(*COL).agg(F.array_sort(F.collect_list("value")).alias("values"))
-    small = g.filter(F.size("values") <= max_values)
-    return (small.join(blanks, COL, "inner")
-            .select(*COL, "values", "has_blank", (F.size("values") == 1).alias("is_constant")))
+    keyed = raw.select(*COL, F.when(~text.is_blank(v), F.trim(v)).alias("value"),
+                       F.coalesce(blank, F.lit(False)).alias("_blank"))
+    per_value = keyed.groupBy(*COL, "value").agg(F.max("_blank").alias("_blank"))
+    w = Window.partitionBy(*COL).orderBy(F.col("value").asc_nulls_first())
+    head = per_value.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= max_values + 2)
+    g = head.groupBy(*COL).agg(F.array_sort(F.collect_list("value")).alias("values"),
+                               F.max("_blank").alias("has_blank"))
+    small = g.filter(F.size("values").between(1, max_values))
+    return small.select(*COL, "values", "has_blank", (F.size("values") == 1).alias("is_constant"))
