@@ -8,7 +8,7 @@ declaration, spellings of one key).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise import model
@@ -148,13 +148,21 @@ def whole_row_duplicates(catalog: DataFrame) -> DataFrame:
 
 
 def attribute_fill_rates(current: DataFrame) -> DataFrame:
-    """Share of current rows with a non-blank value per attribute name."""
-    totals = current.groupBy("retailer_id", "dataset_id").agg(
-        F.count(F.lit(1)).cast("long").alias("current_rows"))
-    names = current.select("retailer_id", "dataset_id",
-                           F.explode(row_attribute_names(current)).alias("column_name"))
-    filled = names.groupBy(*COL).agg(F.count(F.lit(1)).cast("long").alias("rows_with_value"))
-    out = filled.join(totals, ["retailer_id", "dataset_id"], "inner")
+    """Share of current rows with a non-blank value per attribute name.
+
+    Each row contributes its attribute names plus one NULL name that stands
+    for the row itself, so one pass over the catalog and one aggregate give
+    both the per-attribute counts and the row count of each dataset.
+    """
+    names = current.select(
+        "retailer_id", "dataset_id",
+        F.explode(F.concat(F.array(F.lit(None).cast("string")), row_attribute_names(current)))
+        .alias("column_name"))
+    counts = names.groupBy(*COL).agg(F.count(F.lit(1)).cast("long").alias("rows_with_value"))
+    per_dataset = Window.partitionBy("retailer_id", "dataset_id")
+    out = (counts.withColumn("current_rows", F.max(F.when(F.col("column_name").isNull(),
+                                                           F.col("rows_with_value"))).over(per_dataset))
+           .filter(F.col("column_name").isNotNull()))
     return out.select(*COL, "current_rows", "rows_with_value",
                       (F.col("rows_with_value") / F.col("current_rows")).cast("double").alias("fill_rate"))
 
