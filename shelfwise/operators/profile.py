@@ -93,3 +93,53 @@ def longest_values(stats: DataFrame, n: int = 3) -> DataFrame:
         F.max(F.when(F.col("_slot") == i, F.col("column_value"))).alias(f"longest_value_{i}")
         for i in range(1, n + 1)
     ])
+
+
+def shape_profile(stats: DataFrame) -> DataFrame:
+    """Cells per shape (k) with its column's cells and exact distinct values.
+
+    A value has exactly one shape, so a column's distinct values are the sum
+    of its shapes' distinct values.  Both column totals are window sums over
+    the (at most four) shape rows of each column, so the per-value statistics
+    are aggregated once, with partial aggregation before the shuffle.
+    """
+    per_shape = stats.groupBy(*SHAPE).agg(
+        F.sum("n_cells").cast("long").alias("k"),
+        F.count(F.lit(1)).cast("long").alias("_distinct"),
+    )
+    column = Window.partitionBy(*COL)
+    return per_shape.select(
+        *SHAPE, "k",
+        F.sum("k").over(column).cast("long").alias("total_rows_with_value"),
+        F.sum("_distinct").over(column).cast("long").alias("distinct_values"),
+    )
+
+
+def shape_extremes(stats: DataFrame, n: int = 3) -> DataFrame:
+    """Per shape: its sample and its column's n longest cells (repeats kept).
+
+    Values are distinct within a column, so (length descending, value) orders
+    them totally.  A value among its column's n longest is also among the n
+    longest of its own shape, so one top-n rank filter per shape (limited
+    before the shuffle) yields every candidate: the first of each shape is
+    its sample.  The candidates of a column are at most n per shape and four
+    shapes, so they are gathered per column to pick the n longest cells.
+    """
+    order = [F.col("value_len").desc(), F.col("column_value").asc(), F.col("min_product_id").asc()]
+    rn = F.row_number().over(Window.partitionBy(*SHAPE).orderBy(*order))
+    candidates = (stats.withColumn("_rn", rn).filter(F.col("_rn") <= n)
+                  .groupBy(*COL).agg(F.collect_list(F.struct(
+                      (-F.col("value_len")).alias("neg_len"), "column_value", "n_cells",
+                      "type_guess", "_rn", "min_product_id")).alias("_c")))
+    by_length = F.array_sort(F.col("_c"))
+    cells = F.flatten(F.transform(by_length, lambda e: F.array_repeat(
+        e["column_value"], F.least(e["n_cells"], F.lit(n)).cast("int"))))
+    samples = F.filter(F.col("_c"), lambda e: e["_rn"] == 1)
+    return (candidates.select(*COL, *[F.try_element_at(cells, F.lit(i)).alias(f"longest_value_{i}")
+                                      for i in range(1, n + 1)],
+                              F.explode(samples).alias("_s"))
+            .select(*COL, F.col("_s.type_guess").alias("type_guess"),
+                    F.col("_s.min_product_id").alias("sample_product_id"),
+                    F.col("_s.column_value").alias("sample_value"),
+                    *[f"longest_value_{i}" for i in range(1, n + 1)]))
+

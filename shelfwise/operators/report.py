@@ -52,17 +52,14 @@ def field_profile(cells: DataFrame, tables: CatalogTables, anchor: DataFrame,
     """
     if stats is None:
         stats = profile.value_stats(cells)
-    shapes = profile.shape_counts(stats)
-    if exact_distinct:
-        columns = profile.column_summary_exact(stats).withColumnRenamed(
-            "distinct_values", "approx_distinct_values")
-    else:
-        columns = profile.column_summary_approx(cells)
+    # The statistics are read twice: counts per shape, and top values per shape.
+    shapes = profile.shape_profile(stats).withColumnRenamed("distinct_values", "approx_distinct_values")
+    if not exact_distinct:
+        shapes = shapes.drop("total_rows_with_value", "approx_distinct_values").join(
+            profile.column_summary_approx(cells), list(model.COL), "left")
     out = scope.attach_retailer_name(shapes, anchor)
     out = schema.attach_declarations(out, tables.declared_columns, tables.named_columns, tables.datasets)
-    out = (out.join(columns, list(model.COL), "left")
-           .join(profile.sample_per_shape(stats), list(model.SHAPE), "left")
-           .join(profile.longest_values(stats), list(model.COL), "left"))
+    out = out.join(profile.shape_extremes(stats), list(model.SHAPE), "left")
     return out.select(*PROFILE_COLUMNS)
 
 
