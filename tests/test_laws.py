@@ -96,3 +96,39 @@ def test_bounded_schema_match_equals_the_joined_schema(spark):
     bounded = schema.attach_declarations(shapes, t.declared_columns, t.named_columns, t.datasets)
     cols = sorted(joined.columns)
     assert normalize(bounded.select(*cols).collect()) == normalize(joined.select(*cols).collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_one_pass_profile_equals_the_separate_operators(spark, folder):
+    from shelfwise.operators import profile, scope
+    from shelfwise.operators.cells import attribute_cells
+    t = read_tables(spark, tables_dir(folder))
+    stats = profile.value_stats(attribute_cells(scope.current_catalog(t.catalog, t.expirations, t.datasets)))
+    shape, col = ["retailer_id", "dataset_id", "column_name", "type_guess"], ["retailer_id", "dataset_id",
+                                                                            "column_name"]
+    separate = (profile.shape_counts(stats)
+                .join(profile.column_summary_exact(stats), col)
+                .join(profile.sample_per_shape(stats), shape)
+                .join(profile.longest_values(stats), col))
+    together = profile.shape_profile(stats).join(profile.shape_extremes(stats), shape)
+    names = ["k", "total_rows_with_value", "distinct_values", "sample_product_id", "sample_value",
+             "longest_value_1", "longest_value_2", "longest_value_3"]
+    assert normalize(separate.select(*shape, *names).collect()) == \
+        normalize(together.select(*shape, *names).collect())
+
+
+def test_longest_cells_repeat_a_value_with_many_cells(spark):
+    from shelfwise.operators import profile
+    rows = [(1, 2, "p1", "A", "zzzz"), (1, 2, "p4", "A", "zzzz"), (1, 2, "p2", "A", "yy, y"),
+            (1, 2, "p3", "A", "x")]
+    stats = profile.value_stats(spark.createDataFrame(
+        rows, "retailer_id long, dataset_id long, product_id string, column_name string, column_value string"))
+    got = {r.type_guess: r for r in profile.shape_extremes(stats).collect()}
+    assert set(got) == {"has-comma-space", "no-comma"}
+    # "yy, y" is the longest cell; "zzzz" fills the next two slots, as it has two cells.
+    assert [got["no-comma"][f"longest_value_{i}"] for i in (1, 2, 3)] == ["yy, y", "zzzz", "zzzz"]
+    assert got["no-comma"].sample_value == "zzzz" and got["no-comma"].sample_product_id == "p1"
+    assert got["has-comma-space"].sample_value == "yy, y"
+    counts = {r.type_guess: r for r in profile.shape_profile(stats).collect()}
+    assert counts["no-comma"].k == 3 and counts["no-comma"].total_rows_with_value == 4
+    assert counts["no-comma"].distinct_values == 3
