@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Digits, lower-case letters and everything outside ASCII.
@@ -96,7 +97,7 @@ def shingles(words: Words, width: int) -> Words:
 
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of a batch with about `most_bytes` of text each, and one row at least."""
-    sizes = pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+    sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
     ends, start = np.cumsum(sizes, dtype=np.int64), 0
     while start < len(sizes):
         before = ends[start - 1] if start else 0
