@@ -12,21 +12,28 @@ from pyspark.sql import functions as F
 from shelfwise.session import materialize
 
 
-def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Each run of rows with one key, whole even where batches end inside it. Callers bound the size of a group."""
-    open_run: list[pa.RecordBatch] = []
+def runs(batches: Iterable[pa.RecordBatch], key: str, least: int = 1) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with one key, whole even where batches end inside them. Callers bound the size of a group.
+
+    Short runs come together, unbroken, until there are `least` rows.
+    """
+    open_rows: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
         keys = batch.column(key).to_numpy(zero_copy_only=False)
-        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
-        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-            if open_run and open_run[-1].column(key)[0].as_py() != keys[start]:
-                yield pa.concat_batches(open_run)
-                open_run = []
-            open_run.append(batch.slice(start, end - start))
-    if open_run:
-        yield pa.concat_batches(open_run)
+        waiting = sum(b.num_rows for b in open_rows)
+        starts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        if open_rows and open_rows[-1].column(key)[-1].as_py() != keys[0]:
+            starts = np.concatenate(([0], starts))
+        at = 0
+        for start in starts.tolist():
+            if waiting + start - at >= least:
+                yield pa.concat_batches([*open_rows, batch.slice(at, start - at)])
+                open_rows, waiting, at = [], 0, start
+        open_rows.append(batch.slice(at))
+    if open_rows:
+        yield pa.concat_batches(open_rows)
 
 
 def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import decontamination, near_duplicates, packing, token_counts
+from shelfwise.llm import (decontamination, near_duplicates, near_vectors, packing, quality, repeated_passages, sharding, token_counts,
+                           token_files, web_archives)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,3 +45,40 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents and tokens of the corpus at every context limit."""
     return token_counts.count_tokens(_table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without the passages that an earlier document has."""
+    marked = repeated_passages.mark_repeated_passages(_table(spark, tables_dir, "documents"))
+    return marked.select("row.doc_id", F.col("cleaned").alias("text"), "removed_lines", (F.col("removed_lines") > 0).alias("changed"))
+
+
+def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's token ids are, read back from the packed files."""
+    files = token_files.write_token_files(_table(spark, tables_dir, "documents"), _vocabulary("word_bpe_49k.json"), end=2)
+    return token_files.read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The record of each page, read back from the archives."""
+    places = web_archives.write_archives(_table(spark, tables_dir, "pages"))
+    return web_archives.read_archives(places, payloads=False).drop("payload", "url")
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of each document, of 8 shards whose counts differ by one at most."""
+    placed = sharding.assign_shards(_table(spark, tables_dir, "documents"), shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "home")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of each document, and whether its label was kept from training."""
+    scored = quality.score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return scored.select("row.doc_id", quality.held_out(F.col("row.doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= quality.GOOD).cast("int").alias("predicted"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-equal embeddings that each vector belongs to, and how many vectors it is linked to."""
+    return near_vectors.link_near_vectors(_table(spark, tables_dir, "embeddings"))

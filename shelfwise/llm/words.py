@@ -50,19 +50,19 @@ def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
 
 
 def hash_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
-    """Split lower-cased texts into words and hash each one."""
+    """Split lower-cased texts into words and hash each one.
+
+    `word_bytes` tells for each byte whether it belongs to a word, or to which kind of word by a number above 0; a word
+    ends where the kind changes.
+    """
     data, ends = text_bytes(texts)
     size = len(data)
     raw = np.frombuffer(data.translate(LOWER) + bytes(8), np.uint8)
-    inside = np.zeros(size + 1, bool)
-    np.take(word_bytes, raw[:size], out=inside[:size])
-    first, last = inside[:size].copy(), inside[:size].copy()
-    first[1:] &= ~inside[:size - 1] if size else inside[:0]
-    last &= ~inside[1:]
-    cuts = ends[:-1][ends[:-1] < size]
-    first[cuts] = inside[cuts]
-    before = cuts[cuts > 0] - 1
-    last[before] = inside[before]
+    kind = np.zeros(size + 2, np.uint8)
+    np.take(word_bytes.astype(np.uint8), raw[:size], out=kind[1:-1])
+    cut = kind[1:] != kind[:-1]
+    cut[ends] = True
+    first, last = cut[:-1] & (kind[1:-1] > 0), cut[1:] & (kind[1:-1] > 0)
     starts = np.flatnonzero(first)
     left = np.flatnonzero(last) + 1 - starts
     eight = np.lib.stride_tricks.as_strided(raw[:8].view(np.uint64), (size + 1,), (1,))
