@@ -1,13 +1,16 @@
 """The semi-structured `custom` attribute object.
 
-`custom` arrives as JSON text.  It is used only when it is a single JSON
-object whose keys are pairwise distinct; anything else (malformed text, an
-array, a scalar, JSON null, a repeated key) yields no custom attributes.
-
-Values are read as text the way the report shows them: JSON strings without
-quotes, every other value as compact JSON exactly as written (so `64.0`
-stays `64.0`), JSON null as SQL NULL.  Where the audit must tell `5` from
-`"5"` it uses `value_json`, the value's compact JSON text.
+`custom` arrives as JSON text. It is used only when it is a single JSON object whose own keys are pairwise distinct;
+anything else (malformed text, text after the object, an array, a scalar, JSON null, a repeated key) yields no custom
+attributes. Objects inside a value may repeat keys.
+
+Values are read as text the way the report shows them: JSON strings without quotes, every other value as compact JSON
+with its numbers exactly as written (so `12.50` stays `12.50`), JSON null as SQL NULL. Where the audit must tell `5`
+from `"5"` it uses the value's compact JSON text.
+
+Spark's JSON reader rewrites numbers and doesn't tell a string from other values. So the text is marked before it is
+parsed: each number becomes a string that starts with one mark, and each string value of an object gets another mark.
+Both marks are taken away afterwards.
 """
 
 from __future__ import annotations
@@ -17,22 +20,45 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import json_quote
 
-TEXT_MAP = "map<string,string>"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+NUMBER_MARK, STRING_MARK = "\ue000#", "\ue000$"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+#: From one number to the next, strings are skipped whole. Possessive quantifiers keep long texts off the regex stack.
+_NUMBER = (rf'\G((?:[^"\-0-9]++|{_STRING})*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![\w.+\-]|\s*+:)')
+_STRING_VALUE = rf'(?s)\G((?:[^":]++|{_STRING}|:(?!\s*+"))*+:\s*+")((?:[^"\\]++|\\.)*+")'
 
 
-def _variant(custom: Column) -> Column:
-    # Strict parse: NULL for malformed text and for objects with a repeated key.
-    return F.try_parse_json(custom)
+def _marked(custom: Column) -> Column:
+    numbers = F.regexp_replace(custom, "(?s)" + _NUMBER, rf'$1"{NUMBER_MARK}$2"')
+    # A number is a string now too, so its own mark follows the string mark.
+    return F.regexp_replace(numbers, _STRING_VALUE, STRING_MARK.replace("$", r"\$").join(("$1", "$2")))
 
 
-def custom_text_map(custom: Column) -> Column:
-    """key -> value text for a valid object; NULL otherwise."""
-    return F.when(_variant(custom).isNotNull(), F.from_json(custom, TEXT_MAP))
+def _unmarked(value: Column) -> Column:
+    """Compact JSON text of a nested value, numbers as they were written."""
+    plain = F.replace(value, F.lit(f'"{STRING_MARK}'), F.lit('"'))
+    return F.regexp_replace(plain, f'"{NUMBER_MARK}([^"]*+)"', "$1")
 
 
-def custom_value(custom: Column, key: str) -> Column:
-    """One key read case-sensitively as text; missing key and JSON null give NULL."""
-    return F.try_element_at(custom_text_map(custom), F.lit(key))
+def is_json(custom: Column) -> Column:
+    """Whether the text is one JSON value.
+
+    The reader ignores what follows a value, so the text is read inside an array and inside an object; no text that
+    holds more than one value passes both.
+    """
+    marked = _marked(custom)
+    as_item = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), "array<string>", STRICT)
+    as_value = F.from_json(F.concat(F.lit('{"value":'), marked, F.lit("}")), "map<string,string>", STRICT)
+    return F.coalesce((F.size(as_item) == 1) & as_value.isNotNull(), F.lit(False))
+
+
+def object_fields(custom: Column) -> Column:
+    """key -> marked value text of a JSON object, repeated keys included; NULL for anything else."""
+    return F.when(is_json(custom) & F.ltrim(custom, F.lit(" \t\r\n")).startswith("{"), F.from_json(_marked(custom), "map<string,string>", STRICT))
+
+
+def has_distinct_keys(fields: Column) -> Column:
+    return F.size(F.map_keys(fields)) == F.size(F.array_distinct(F.map_keys(fields)))
 
 
 def custom_json_map(custom: Column) -> Column:
@@ -41,19 +67,28 @@ def custom_json_map(custom: Column) -> Column:
     `text` is the value as text (NULL for JSON null); `json` is its compact
     JSON text, quoted for strings and `null` for JSON null.
     """
-    variants = F.try_variant_get(_variant(custom), "$", "map<string,variant>")
-    texts = F.from_json(custom, TEXT_MAP)
-    return F.when(
-        variants.isNotNull() & texts.isNotNull(),
-        F.map_zip_with(
-            texts, variants,
-            lambda k, t, v: F.struct(
-                t.alias("text"),
-                F.when(F.to_json(v).startswith('"'), json_quote(t))
-                .otherwise(F.coalesce(t, F.lit("null"))).alias("json"),
-            ),
-        ),
-    )
+    def read(value: Column) -> Column:
+        rest = F.substring(value, len(STRING_MARK) + 1, 2**31 - 1)
+        number = F.substring(rest, len(NUMBER_MARK) + 1, 2**31 - 1)
+        return (F.when(value.isNull(), F.struct(F.lit(None).cast("string").alias("text"), F.lit("null").alias("json")))
+                .when(value.startswith(STRING_MARK + NUMBER_MARK), F.struct(number.alias("text"), number.alias("json")))
+                .when(value.startswith(STRING_MARK), F.struct(rest.alias("text"), json_quote(rest).alias("json")))
+                .otherwise(F.struct(_unmarked(value).alias("text"), _unmarked(value).alias("json"))))
+
+    fields = object_fields(custom)
+    # An array of one lets the fields be read several times while the text is parsed once.
+    valid = F.filter(F.array(fields), has_distinct_keys)
+    return F.try_element_at(F.transform(valid, lambda found: F.transform_values(found, lambda k, v: read(v))), F.lit(1))
+
+
+def custom_text_map(custom: Column) -> Column:
+    """key -> value text for a valid object; NULL otherwise."""
+    return F.transform_values(custom_json_map(custom), lambda k, v: v["text"])
+
+
+def custom_value(custom: Column, key: str) -> Column:
+    """One key read case-sensitively as text; missing key and JSON null give NULL."""
+    return F.try_element_at(custom_json_map(custom), F.lit(key)).getField("text")
 
 
 def custom_value_json(custom: Column, key: str) -> Column:

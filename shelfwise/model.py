@@ -13,6 +13,9 @@ SHAPE = COL + ("type_guess",)
 # unpivots them.
 REPORT_EXCLUDED_COLUMNS = ("retailer_id", "dataset_id", "update_time", "custom")
 
+# Columns that joins with the configuration tables add to catalog rows.
+JOINED_COLUMNS = ("cutoff_time", "retailer_name")
+
 # The 30 standard attributes the attribute audit profiles, in the audit's order.
 AUDIT_ATTRIBUTES = (
     "product_type", "adult", "age_group", "availability", "brand", "color",

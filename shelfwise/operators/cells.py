@@ -1,9 +1,8 @@
 """Unpivot product rows into attribute cells.
 
 A cell is one (retailer, dataset, product, attribute name, value) row.  The
-standard columns and the custom object's keys are packed into one array of
-entries per product row and exploded in a single pass, so the catalog is
-scanned once and no union of two scans is needed.
+standard columns are unpivoted by an Expand and the custom object's keys by an
+explode; each reads only the columns that it needs.
 """
 
 from __future__ import annotations
@@ -20,10 +19,8 @@ CELL_COLUMNS = ("retailer_id", "dataset_id", "product_id", "column_name",
 
 
 def report_attribute_columns(rows: DataFrame) -> list[str]:
-    """Standard attribute columns of a catalog frame: all but the bookkeeping ones."""
-    catalog_columns = {f.name for f in model.CATALOG_SCHEMA.fields}
-    return [c for c in rows.columns
-            if c in catalog_columns and c not in model.REPORT_EXCLUDED_COLUMNS]
+    """Standard attribute columns of a catalog frame: all but the bookkeeping ones, known to the schema or not."""
+    return [c for c in rows.columns if c not in model.REPORT_EXCLUDED_COLUMNS + model.JOINED_COLUMNS]
 
 
 def _standard_entries(columns: list[str], upper: bool) -> Column:

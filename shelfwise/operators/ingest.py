@@ -12,21 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions import custom as cj
+
 NOT_JSON, NOT_OBJECT, DUPLICATE_KEY = "not_json", "not_object", "duplicate_key"
 QUARANTINE_COLUMNS = ("retailer_id", "dataset_id", "id", "update_time", "custom", "reason")
 
 
 def custom_reject_reason(custom: Column) -> Column:
     """NULL for a passing row, else why its custom object is rejected."""
-    parsed = F.try_parse_json(custom)
-    as_map = F.from_json(custom, "map<string,string>")
-    keys = F.map_keys(as_map)
-    repeated = as_map.isNotNull() & (F.size(keys) != F.size(F.array_distinct(keys)))
+    fields = cj.object_fields(custom)
     return (F.when(custom.isNull(), F.lit(None).cast("string"))
-            .when(parsed.isNotNull() & as_map.isNotNull(), F.lit(None).cast("string"))
-            .when(repeated, F.lit(DUPLICATE_KEY))
-            .when(parsed.isNull(), F.lit(NOT_JSON))
-            .otherwise(F.lit(NOT_OBJECT)))
+            .when(~cj.is_json(custom), F.lit(NOT_JSON))
+            .when(fields.isNull(), F.lit(NOT_OBJECT))
+            .when(~cj.has_distinct_keys(fields), F.lit(DUPLICATE_KEY)))
 
 
 def split_ingest(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

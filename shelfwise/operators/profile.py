@@ -57,7 +57,7 @@ def column_summary_exact(stats: DataFrame) -> DataFrame:
     )
 
 
-def column_summary_approx(cells: DataFrame, rsd: float = 0.05) -> DataFrame:
+def column_summary_approx(cells: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Cells exactly and distinct values by HyperLogLog++ per column."""
     return cells.groupBy(*COL).agg(
         F.count(F.lit(1)).cast("long").alias("total_rows_with_value"),

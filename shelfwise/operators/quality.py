@@ -184,13 +184,13 @@ def product_id_formats(catalog: DataFrame) -> DataFrame:
     ids = catalog.select("retailer_id", "dataset_id", "id").distinct()
     return ids.groupBy("retailer_id", "dataset_id").agg(
         F.count(F.lit(1)).cast("long").alias("n_ids"),
-        _count_if(F.col("id").rlike("^0[0-9]+$")).alias("leading_zero"),
+        _count_if(F.col("id").rlike(r"^0[0-9]+\z")).alias("leading_zero"),
         _count_if(F.col("id").rlike("[^0-9]")).alias("non_numeric"),
-        _count_if(F.col("id").rlike("^[0-9]{16,}$")).alias("long_numeric"),
+        _count_if(F.col("id").rlike(r"^[0-9]{16,}\z")).alias("long_numeric"),
     )
 
 
-def retailer_distinct_values_approx(cells: DataFrame, rsd: float = 0.05) -> DataFrame:
+def retailer_distinct_values_approx(cells: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Cells and a HyperLogLog estimate of distinct values per retailer and attribute."""
     return cells.groupBy("retailer_id", "column_name").agg(
         F.count(F.lit(1)).cast("long").alias("cells"),

@@ -11,7 +11,7 @@ from shelfwise.operators import schema
 
 COL = list(model.COL)
 # A plain decimal number: optional minus, digits, optionally a point and digits.
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _count_if(cond) -> F.Column:

@@ -172,6 +172,11 @@ def dataset_summary_table(report: DataFrame) -> DataFrame:
         F.col("severity").alias("readiness_status"), F.col("issue_reason").alias("issue_summary"))
 
 
+def one_line(value: Column) -> Column:
+    r"""Line breaks in a value written as \\n and \\r, so that it stays on its line."""
+    return F.replace(F.replace(value, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
 def report_sections(report: DataFrame, retailers: DataFrame) -> DataFrame:
     """The stakeholder report as ordered text lines per retailer.
 
@@ -208,7 +213,7 @@ def report_sections(report: DataFrame, retailers: DataFrame) -> DataFrame:
     lines = execs.unionByName(issues).unionByName(clients).unionByName(table)
     w = Window.partitionBy("retailer_id", "section_no").orderBy("_key", "text")
     return lines.withColumn("line_no", F.row_number().over(w).cast("long")).select(
-        "retailer_id", "section_no", "section", "line_no", "text")
+        "retailer_id", "section_no", "section", "line_no", one_line(F.col("text")).alias("text"))
 
 
 def write_report_sections(sections: DataFrame, path: str) -> None:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise import model
 
@@ -45,35 +47,39 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{TABLE_FILES[name]}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One input table as Parquet, with its declared schema (no inference)."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+def with_declared_types(df: DataFrame, name: str) -> DataFrame:
+    """A frame with the types that the table `name` declares; further columns stay as they are.
+
+    `archived` may come as 0 and 1, and `custom` as a map, a struct or a variant instead of JSON text.
+    """
+    declared = {f.name: f.dataType for f in TABLE_SCHEMAS[name].fields}
 
+    def typed(field: T.StructField) -> Column:
+        wanted, column = declared.get(field.name, field.dataType), F.col(f"`{field.name}`")
+        if field.dataType == wanted:
+            return column
+        if field.name == "custom":
+            return F.to_json(column).alias(field.name)
+        return column.cast(wanted).alias(field.name)
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer input splits than task slots over all slots.
+    return df.select(*map(typed, df.schema.fields))
 
-    A table stored as one file with one row group is a single split, so all
-    the work downstream of its scan (the cell unpivot, the map-side
-    aggregation) would run in one task while the other slots idle.  Such a
-    scan is repartitioned round-robin to the default parallelism; filters
-    and column pruning still reach the scan through the repartition.  A
-    large table already has more splits than slots and is returned as it
-    is, without a shuffle.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One input table as Parquet, with all its columns."""
+    return with_declared_types(spark.read.parquet(table_path(tables_dir, name)), name)
 
 
 def scan_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide product table; `custom` stays JSON text until it is needed."""
-    return spread_small_scan(read_table(spark, tables_dir, "catalog"))
+    return read_table(spark, tables_dir, "catalog")
 
 
 def read_tables(spark: SparkSession, tables_dir: str) -> CatalogTables:
     """All six tables of a folder; scans are lazy, so unused ones cost nothing."""
-    tables = {name: read_table(spark, tables_dir, name) for name in TABLE_FILES}
-    tables["catalog"] = spread_small_scan(tables["catalog"])
-    return CatalogTables(**tables)
+    return CatalogTables(**{name: read_table(spark, tables_dir, name) for name in TABLE_FILES})
+
+
+def registered_tables(spark: SparkSession, names: dict[str, str]) -> CatalogTables:
+    """The six relations from tables or views of the catalog; `names` maps each key of `TABLE_FILES` to its table."""
+    return CatalogTables(**{name: with_declared_types(spark.table(names[name]), name) for name in TABLE_FILES})

@@ -33,14 +33,15 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
-def read_catalog_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def read_catalog_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Catalog files as a stream, oldest file first, with the declared schema.
 
     `path` is the folder files arrive in; a single-file table is streamed
     from its folder, filtered to that file name.
     """
-    reader = (spark.readStream.schema(model.CATALOG_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch))
+    reader = spark.readStream.schema(model.CATALOG_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not _is_dir(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
