@@ -72,7 +72,7 @@ class ArchiveWriter:
 
     def __init__(self, path: str):
         where, name = resolve(path)
-        self.path, self.file = path, where.open_output_stream(name)
+        self.path, self.file = path, where.open_output_stream(name, compression=None)
         self.waiting: list[tuple[int | None, bytes]] = []
         self.waiting_bytes, self.compressor = 0, None
 
@@ -131,7 +131,7 @@ def _parse(stream: io.BufferedReader) -> Iterator[dict]:
 def read_archive(path: str) -> Iterator[dict]:
     """All records of one archive in order, a few at a time in memory."""
     where, name = resolve(path)
-    with where.open_input_stream(name) as file:
+    with where.open_input_stream(name, compression=None) as file:
         yield from _parse(io.BufferedReader(_dictionary(file).stream_reader(file, read_across_frames=True), 1 << 20))
 
 
