@@ -32,6 +32,8 @@ BANDS, ROWS = 40, 5
 #: Members that one task compares with each other at once; larger buckets are cut into blocks.
 BLOCK = 1000
 SLICE_BYTES = 4 << 20
+#: 64-bit words in the bitmap of compared documents: at most 262,144 rows of 16 bytes are broadcast.
+FILTER_WORDS = 1 << 18
 
 
 def _probes(bins: int) -> np.ndarray:
@@ -122,9 +124,18 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _texts(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The texts of all documents in the pairs, moved once."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    return materialize(documents.join(ids, "doc_id").dropDuplicates(["doc_id"]), "texts")
+    """The texts of all documents in the pairs, moved once.
+
+    A bitmap of hashed ids drops most other documents before the join. It has at most FILTER_WORDS rows however many
+    documents there are; when it fills up, more texts move and the result is the same.
+    """
+    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ids")
+    word = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, cast(pmod(shiftright(xxhash64(doc_id), 32), 64) AS int))")
+    bitmap = ids.select(word, bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    likely = (documents.withColumn("word", word).join(F.broadcast(bitmap), "word")
+              .where(F.col("bits").bitwiseAND(bit) != 0).select("doc_id", "text"))
+    return materialize(likely.join(ids, "doc_id").dropDuplicates(["doc_id"]), "texts")
 
 
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
