@@ -7,8 +7,9 @@ that agree on a whole band share a bucket.
 
 Each bucket is first compared as a star, every member with the bucket's smallest id, so candidate pairs stay in
 proportion to documents. A star can miss a link between two members that both differ from its centre. So buckets whose
-members are still in different components are compared a second time, across those components only. Every candidate
-link is confirmed on the full sets.
+members are still in different components are compared a second time, in blocks of bounded size: members whose bins look
+alike across components come together with their texts, and only what joins them leaves the block. Every link is
+confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.groups import components, runs
+from shelfwise.llm.groups import components, forest, runs
 from shelfwise.llm.words import NON_SPACE, hash_words, mix, shingles, slices
 from shelfwise.session import materialize
 
@@ -29,8 +30,10 @@ WIDTH = 5
 PERCENT = 75
 #: 40 bands of 5 bins: a pair at 75 % shares no band once in 50,000 times.
 BANDS, ROWS = 40, 5
-#: Members that one task compares with each other at once; larger buckets are cut into blocks.
-BLOCK = 1000
+#: Larger buckets are cut into blocks of so many members; two blocks at most are compared with each other at once.
+BLOCK = 500
+#: Shingles that are counted at once when the sets of a block are compared.
+COLUMNS = 4096
 SLICE_BYTES = 4 << 20
 #: 64-bit words in the bitmap of compared documents: at most 262,144 rows of 16 bytes are broadcast.
 FILTER_WORDS = 1 << 18
@@ -96,7 +99,7 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs of a bucket's members that are in different components, each from the first band that both share."""
+    """The members of each block that look like a member in another component, where both first share this bucket's band."""
     for group in runs(batches, "block"):
         ids, component, centre, half = (group.column(c).to_numpy() for c in ("rep", "component", "centre", "half"))
         bins = np.frombuffer(b"".join(group.column("bins").to_pylist()), np.uint8).reshape(len(ids), -1)
@@ -104,7 +107,7 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         band, split = group.column("band")[0].as_py(), half.max() != half.min()
         # Five standard deviations below the share at which documents are linked.
         likely = PERCENT / 100 - 5 * (0.25 * 0.75 / bins.shape[1]) ** 0.5
-        a, b = [], []
+        open_members = np.zeros(len(ids), bool)
         for start in range(0, len(ids), 50):
             own = slice(start, start + 50)
             near = (bins[own, None] == bins[None]).mean(2) >= likely
@@ -112,9 +115,54 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             near &= (ids[None] != centre[None]) & ((half[own, None] != half[None]) | (not split))
             x, y = np.nonzero(near)
             first = (bands[x + start] == bands[y]).argmax(1) == band
-            a.append(ids[y[first]])
-            b.append(ids[x[first] + start])
-        yield pa.record_batch([pa.array(np.concatenate(a), pa.int64()), pa.array(np.concatenate(b), pa.int64())], ["a", "b"])
+            open_members[x[first] + start] = True
+            open_members[y[first]] = True
+        yield group.select(["block", "rep"]).filter(pa.array(open_members))
+
+
+def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """The size of the intersection of every two different sets; the diagonal has no meaning."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = held[column] > 1
+    owner, column = owner[common], (np.cumsum(held > 1) - 1)[column[common]]
+    order = np.argsort(column)
+    owner, column = owner[order], column[order]
+    same = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int((held > 1).sum()), COLUMNS):
+        low, high = np.searchsorted(column, (start, start + COLUMNS))
+        table = np.zeros((len(sets), column[high - 1] - start + 1), np.float32)
+        table[owner[low:high], column[low:high] - start] = 1
+        same += table @ table.T
+    return same.astype(np.int64)
+
+
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every member of a block with the smallest one that it reaches by links within the block."""
+    for group in runs(batches, "block"):
+        ids, sets = group.column("rep").to_numpy(), []
+        for part in slices(group, "text", SLICE_BYTES):
+            found = shingles(hash_words(part.column("text"), NON_SPACE), WIDTH)
+            sets += [np.unique(found.hashes[a:b]) for a, b in zip(found.bounds[:-1], found.bounds[1:], strict=True)]
+        same, sizes = _overlaps(sets), np.array([len(s) for s in sets])
+        x, y = np.nonzero(np.triu(100 * same >= PERCENT * (sizes[:, None] + sizes[None] - same), 1))
+        nodes, roots = forest(ids[x], ids[y])
+        tied = nodes != roots
+        yield pa.record_batch([pa.array(roots[tied], pa.int64()), pa.array(nodes[tied], pa.int64())], ["a", "b"])
+
+
+def _unsettled(shared: DataFrame, reps: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components, in blocks that together hold every pair of a bucket's members."""
+    placed = shared.where("n > 2").join(found, F.col("rep") == F.col("node"), "left").select(
+        "bucket", "band", "rep", "centre", "n", F.coalesce("component", "rep").alias("component"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("rep"), blocks).cast("int")
+    return (placed.join(mixed, "bucket", "left_semi").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .withColumn("block", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
+            .join(reps, "rep").select("block", "band", "rep", "centre", "component", F.col("own").alias("half"), "bands", "bins")
+            .repartition("block").sortWithinPartitions("block"))
 
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -161,19 +209,10 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     links = materialize(_linked(pairs, texts), "linked")
     stars = components(links)
 
-    placed = shared.where("n > 2").join(stars, F.col("rep") == F.col("node"), "left").select(
-        "bucket", "band", "rep", "centre", "n", F.coalesce("component", "rep").alias("component"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("rep"), blocks).cast("int")
-    open_rows = (placed.join(mixed, "bucket", "left_semi").withColumn("own", own)
-                 .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-                 .withColumn("block", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
-                 .join(reps, "rep").select("block", "band", "rep", "centre", "component", F.col("own").alias("half"), "bands", "bins"))
-    rest = (open_rows.repartition("block").sortWithinPartitions("block").mapInArrow(_across, "a long, b long")
-            .distinct().join(pairs, ["a", "b"], "left_anti"))
-    rest = materialize(rest, "pairs")
-    found = components(links.unionAll(_linked(rest, texts)))
+    alike = _unsettled(shared, reps, stars).mapInArrow(_across, "block long, rep long")
+    settled = (alike.join(texts, F.col("rep") == F.col("doc_id")).select("block", "rep", "text")
+               .repartition("block").sortWithinPartitions("block").mapInArrow(_settle, "a long, b long"))
+    found = components(links.unionAll(settled))
 
     named = twins.join(found, F.col("rep") == F.col("node"), "left").select("twin", F.coalesce("component", "rep").alias("component"))
     return signed.join(named, "twin", "left").select(
