@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.filters import mark_likely
 from shelfwise.llm.groups import components, forest, runs
 from shelfwise.llm.words import NON_SPACE, hash_words, mix, shingles, slices
 from shelfwise.session import materialize
@@ -35,8 +36,6 @@ BLOCK = 500
 #: Shingles that are counted at once when the sets of a block are compared.
 COLUMNS = 4096
 SLICE_BYTES = 4 << 20
-#: 64-bit words in the bitmap of compared documents: at most 262,144 rows of 16 bytes are broadcast.
-FILTER_WORDS = 1 << 18
 
 
 def _probes(bins: int) -> np.ndarray:
@@ -172,17 +171,9 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _texts(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The texts of all documents in the pairs, moved once.
-
-    A bitmap of hashed ids drops most other documents before the join. It has at most FILTER_WORDS rows however many
-    documents there are; when it fills up, more texts move and the result is the same.
-    """
+    """The texts of all documents in the pairs, moved once."""
     ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ids")
-    word = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_WORDS)).alias("word")
-    bit = F.expr("shiftleft(1L, cast(pmod(shiftright(xxhash64(doc_id), 32), 64) AS int))")
-    bitmap = ids.select(word, bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    likely = (documents.withColumn("word", word).join(F.broadcast(bitmap), "word")
-              .where(F.col("bits").bitwiseAND(bit) != 0).select("doc_id", "text"))
+    likely = mark_likely(documents.select("doc_id", "text"), "doc_id", ids).where("likely").drop("likely")
     return materialize(likely.join(ids, "doc_id").dropDuplicates(["doc_id"]), "texts")
 
 
