@@ -28,6 +28,8 @@ TRAINING_ROWS = 40_000
 #: A document is good from this score on.
 GOOD = 0.7
 SLICE_BYTES = 4 << 20
+#: Text whose words are held as vectors at once; they take about thirty times its size, twice over.
+POOLED_BYTES = 1 << 20
 #: White space parts words, and so does a change between letters or digits and symbols.
 KINDS = np.array([0 if b == 32 or 9 <= b <= 13 else 1 if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 2 for b in range(256)])
 REPEATED = 0
@@ -164,7 +166,7 @@ def train(documents: DataFrame, labels: DataFrame, vectors: np.ndarray, most_row
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", SLICE_BYTES):
+            for part in slices(batch, "text", POOLED_BYTES):
                 features = pool(part.column("text"), shared.value)
                 yield pa.record_batch([part.column("doc_id"), part.column("quality"), pa.array([row.tobytes() for row in features], pa.binary())],
                                       ["doc_id", "quality", "features"])
@@ -188,7 +190,7 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors, network = shared.value
         for batch in batches:
-            for part in slices(batch, "text", SLICE_BYTES):
+            for part in slices(batch, "text", POOLED_BYTES):
                 scores = network.probabilities(pool(part.column("text"), vectors).astype(np.float64))
                 yield pa.record_batch([part.column("row"), pa.array(scores)], ["row", "score"])
 
