@@ -66,8 +66,8 @@ def order_audit(audit: DataFrame) -> DataFrame:
 
 
 def audit_cells(tables: CatalogTables, retailer_id=None, dataset_id=None) -> DataFrame:
-    """Audit cells of the current rows of one retailer (and dataset), or of all."""
-    catalog = tables.catalog
+    """Audit cells of the current rows of one retailer (and dataset), or of all that have an active name."""
+    catalog = scope.with_active_retailer(tables.catalog, tables.accounts)
     if retailer_id is not None or dataset_id is not None:
         catalog = scope.scope_catalog(catalog, retailer_id, dataset_id)
     current = scope.current_catalog(catalog, tables.expirations, tables.datasets)

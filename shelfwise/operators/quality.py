@@ -113,24 +113,26 @@ def duplicate_current_products(current: DataFrame) -> DataFrame:
     return g.filter(F.col("n_rows") >= 2)
 
 
-def dataset_freshness(catalog: DataFrame, current: DataFrame, expirations: DataFrame,
-                      datasets: DataFrame) -> DataFrame:
-    """Rows and current rows per dataset, with its cutoff and archive state."""
-    rows = catalog.groupBy("retailer_id", "dataset_id").agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
-    cur = current.groupBy("retailer_id", "dataset_id").agg(
-        F.count(F.lit(1)).cast("long").alias("n_current"))
+def dataset_freshness(catalog: DataFrame, expirations: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Rows and current rows per dataset, with its cutoff and archive state.
+
+    One pass over the catalog: a row is current once per passing cutoff and unarchived info row of its dataset.
+    """
+    cutoffs = maybe_broadcast(scope.cutoff_lists(expirations))
+    passing = F.size(F.filter("_cutoffs", lambda c: c <= F.col("update_time")))
+    rows = (catalog.select("retailer_id", "dataset_id", "update_time").join(cutoffs, "dataset_id", "left")
+            .groupBy("retailer_id", "dataset_id").agg(F.count("*").alias("n_rows"),
+                                                      F.sum(F.when(F.col("_cutoffs").isNotNull(), passing).otherwise(0)).alias("_passing")))
     cut = expirations.groupBy("dataset_id").agg(
         F.count(F.lit(1)).cast("long").alias("n_cutoff_rows"),
         F.max(F.col("cutoff_time").isNotNull()).alias("has_cutoff"))
     info = datasets.groupBy("dataset_id").agg(
-        F.count(F.lit(1)).cast("long").alias("n_info_rows"),
+        F.count(F.lit(1)).cast("long").alias("n_info_rows"), _count_if(F.col("archive_time").isNull()).alias("_live"),
         F.max(F.col("archive_time").isNotNull()).alias("archived"))
-    out = (rows.join(cur, ["retailer_id", "dataset_id"], "left")
-           .join(maybe_broadcast(cut), "dataset_id", "left")
-           .join(maybe_broadcast(info), "dataset_id", "left"))
+    out = rows.join(maybe_broadcast(cut), "dataset_id", "left").join(maybe_broadcast(info), "dataset_id", "left")
     return out.select(
         "retailer_id", "dataset_id", "n_rows",
-        F.coalesce("n_current", F.lit(0)).cast("long").alias("n_current"),
+        (F.col("_passing") * F.coalesce("_live", F.lit(0))).alias("n_current"),
         F.coalesce("n_cutoff_rows", F.lit(0)).cast("long").alias("n_cutoff_rows"),
         F.coalesce("has_cutoff", F.lit(False)).alias("has_cutoff"),
         F.coalesce("n_info_rows", F.lit(0)).cast("long").alias("n_info_rows"),
@@ -139,12 +141,20 @@ def dataset_freshness(catalog: DataFrame, current: DataFrame, expirations: DataF
 
 
 def whole_row_duplicates(catalog: DataFrame) -> DataFrame:
-    """Rows, distinct rows (all columns, NULL equal to NULL) and repeats per dataset."""
-    per_row = catalog.groupBy(*catalog.columns).agg(F.count(F.lit(1)).alias("_n"))
-    g = per_row.groupBy("retailer_id", "dataset_id").agg(
-        F.sum("_n").cast("long").alias("n_rows"),
-        F.count(F.lit(1)).cast("long").alias("n_distinct_rows"))
-    return g.withColumn("n_repeats", (F.col("n_rows") - F.col("n_distinct_rows")).cast("long"))
+    """Rows, distinct rows (all columns, NULL equal to NULL) and repeats per dataset.
+
+    A row whose hash no other row of its dataset has is distinct. So only hashes are shuffled for all rows, and whole rows
+    are compared where a hash repeats.
+    """
+    dataset = ["retailer_id", "dataset_id"]
+    hashed = catalog.withColumn("_hash", F.xxhash64(*[F.col(f"`{c}`") for c in catalog.columns]))
+    hashes = hashed.groupBy(*dataset, "_hash").agg(F.count("*").alias("_n"))
+    repeated = hashes.where("_n > 1").select(*dataset, "_hash")
+    distinct = (hashed.join(maybe_broadcast(repeated), [*dataset, "_hash"], "left_semi").distinct()
+                .groupBy(*dataset).agg(F.count("*").alias("_repeated")))
+    g = hashes.groupBy(*dataset).agg(F.sum("_n").alias("n_rows"), _count_if(F.col("_n") == 1).alias("_single"))
+    n_distinct = F.col("_single") + F.coalesce("_repeated", F.lit(0))
+    return g.join(distinct, dataset, "left").select(*dataset, "n_rows", n_distinct.alias("n_distinct_rows"), (F.col("n_rows") - n_distinct).alias("n_repeats"))
 
 
 def attribute_fill_rates(current: DataFrame) -> DataFrame:

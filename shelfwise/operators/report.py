@@ -181,6 +181,8 @@ def report_parts(tables: CatalogTables, retailer_id=None, exact_distinct: bool =
         anchor = scope.scope_catalog(anchor, retailer_id)
         default_requested = requested_ids(spark, retailer_id)
     else:
+        # Retailers without an active name have no report, so their rows leave before they are unpivoted.
+        catalog = scope.with_active_retailer(catalog, tables.accounts)
         default_requested = anchor.select("retailer_id")
     if requested is None:
         requested = default_requested

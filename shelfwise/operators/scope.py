@@ -24,18 +24,6 @@ def scope_catalog(catalog: DataFrame, retailer_id=None, dataset_id=None) -> Data
     return out
 
 
-def live_cutoffs(expirations: DataFrame, datasets: DataFrame) -> DataFrame:
-    """(dataset_id, cutoff_time) pairs of unarchived datasets, repeats kept.
-
-    Each pair stands for one (cutoff row, unarchived info row) combination,
-    so a dataset with two passing cutoffs or two live info rows repeats.
-    """
-    live = datasets.filter(F.col("archive_time").isNull()).select("dataset_id")
-    return (expirations.filter(F.col("cutoff_time").isNotNull())
-            .join(live, "dataset_id")
-            .select("dataset_id", "cutoff_time"))
-
-
 def cutoff_lists(expirations: DataFrame) -> DataFrame:
     """One row per dataset with the list of its non-NULL cutoffs (repeats kept)."""
     return (expirations.filter(F.col("cutoff_time").isNotNull())

@@ -58,21 +58,19 @@ def compare_declared_types(observed: DataFrame, declared: DataFrame) -> DataFram
 def value_domains(raw: DataFrame, max_values: int = 10) -> DataFrame:
     """Possible values of attributes with 1..max_values distinct non-blank values.
 
-    `raw` holds unfiltered cells with `from_custom` (as `raw_cells` gives them).
+    `raw` holds unfiltered cells (as `raw_cells` gives them). A NULL, a JSON
+    null and text that is empty after trimming spaces are blank; a key that a
+    row's custom object lacks is no cell.
 
     One aggregate keyed by attribute and trimmed value serves both outputs:
-    every blank or absent cell of an attribute falls into that attribute's
-    NULL-value group, which carries the blank flag.  Values are then ranked
+    every blank cell of an attribute falls into that attribute's NULL-value
+    group, which carries the blank flag.  Values are then ranked
     per attribute with the NULL group first, and only the first
     `max_values + 2` rows are kept (a partial top-k before the shuffle), so
     no attribute with many values is ever gathered in one place.
     """
     v = F.col("column_value")
-    # Blank: a custom JSON null, or text that is empty after trimming spaces.
-    # A standard column's SQL NULL is an absent value, not a blank one.
-    blank = (F.col("from_custom") & v.isNull()) | (F.trim(v) == F.lit(""))
-    keyed = raw.select(*COL, F.when(~text.is_blank(v), F.trim(v)).alias("value"),
-                       F.coalesce(blank, F.lit(False)).alias("_blank"))
+    keyed = raw.select(*COL, F.when(~text.is_blank(v), F.trim(v)).alias("value"), text.is_blank(v).alias("_blank"))
     per_value = keyed.groupBy(*COL, "value").agg(F.max("_blank").alias("_blank"))
     w = Window.partitionBy(*COL).orderBy(F.col("value").asc_nulls_first())
     head = per_value.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= max_values + 2)

@@ -10,8 +10,6 @@ checkpoint root.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -184,8 +182,7 @@ def duplicate_current_products(spark: SparkSession, tables_dir: str) -> DataFram
 
 def dataset_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_tables(spark, tables_dir)
-    current = scope.current_catalog(t.catalog, t.expirations, t.datasets)
-    return quality.dataset_freshness(t.catalog, current, t.expirations, t.datasets)
+    return quality.dataset_freshness(t.catalog, t.expirations, t.datasets)
 
 
 def whole_row_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,7 +302,7 @@ def value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_value_shapes(spark: SparkSession, tables_dir: str, retailer_id=None) -> DataFrame:
     """Distinct values per shape for retailers with an active name."""
     t = read_tables(spark, tables_dir)
-    cells = scope.with_active_retailer(audit.audit_cells(t, retailer_id), t.accounts)
+    cells = audit.audit_cells(t, retailer_id)
     return audit.distinct_value_shapes(audit.value_groups(cells))
 
 
@@ -445,10 +442,9 @@ def report_csv_roundtrip(spark: SparkSession, tables_dir: str, retailer_id: int
 
 def catalog_ingest(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Validate raw rows; write passing rows by retailer and return the quarantine."""
-    base = out_path or new_work_dir(spark, "ingest")
-    ingest.write_ingest(scan_catalog(spark, tables_dir),
-                        os.path.join(base, "passing"), os.path.join(base, "quarantine"))
-    return spark.read.parquet(os.path.join(base, "quarantine")).select(*ingest.QUARANTINE_COLUMNS)
+    path = out_path or new_work_dir(spark, "ingest")
+    ingest.write_ingest(scan_catalog(spark, tables_dir), path)
+    return ingest.read_quarantine(spark, path)
 
 
 def report_table_upsert(spark: SparkSession, tables_dir: str, retailer_id: int = RETAILER,

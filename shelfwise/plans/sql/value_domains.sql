@@ -1,5 +1,5 @@
--- Values of attributes with one to ten distinct non-blank values; blank means a custom JSON null or
--- text empty after trimming spaces.
+-- Values of attributes with one to ten distinct non-blank values; blank means NULL, a custom JSON null or text that is
+-- empty after trimming spaces.
 WITH cur AS (
   SELECT c.*, e.cutoff_time FROM product_catalog c
   JOIN dataset_expirations e ON e.dataset_id = c.dataset_id
@@ -27,10 +27,10 @@ cust AS (
          CASE j.type WHEN 'VARCHAR' THEN j.value ->> '$' WHEN 'NULL' THEN NULL ELSE j.value::VARCHAR END AS column_value
   FROM valid v, json_each(v.custom) j
 ),
-raw_cells AS (SELECT *, false AS from_custom FROM std UNION ALL SELECT *, true AS from_custom FROM cust),
+raw_cells AS (SELECT * FROM std UNION ALL SELECT * FROM cust),
 g AS (SELECT retailer_id, dataset_id, column_name,
              list_sort(list(DISTINCT trim(column_value, ' ')) FILTER (WHERE column_value IS NOT NULL AND trim(column_value, ' ') <> '')) AS vals,
-             coalesce(bool_or((from_custom AND column_value IS NULL) OR trim(column_value, ' ') = ''), false) AS has_blank
+             bool_or(column_value IS NULL OR trim(column_value, ' ') = '') AS has_blank
       FROM raw_cells GROUP BY ALL)
 SELECT retailer_id, dataset_id, column_name, vals, has_blank, len(vals) = 1 FROM g
 WHERE len(vals) BETWEEN 1 AND 10

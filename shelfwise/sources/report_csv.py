@@ -46,6 +46,11 @@ def export_report_csv(report: DataFrame, path: str) -> None:
     report.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
+def export_by_retailer(rows: DataFrame, path: str) -> None:
+    """Write rows as CSV files in one folder per retailer, a large retailer's by several tasks."""
+    rows.hint("rebalance", "retailer_id").write.partitionBy("retailer_id").options(**WRITE_OPTIONS).csv(path)
+
+
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read exported report rows back with an explicit schema (never inferred)."""
     df = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)

@@ -31,28 +31,37 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_versions(spark: SparkSession, root: str, prefix: str = "version=") -> list[int]:
-    """Ids of the subfolders `<prefix>N` of `root` whose write finished."""
+def committed_names(spark: SparkSession, root: str) -> list[str]:
+    """Names of the subfolders of `root` whose write finished."""
     jvm, path, fs = _fs(spark, root)
     if not fs.exists(path):
         return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[len(prefix):]))
-    return sorted(out)
+    found = [status.getPath() for status in fs.listStatus(path)]
+    return [p.getName() for p in found if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+
+
+def committed_versions(spark: SparkSession, root: str, prefix: str = "version=") -> list[int]:
+    """Ids of the subfolders `<prefix>N` of `root` whose write finished."""
+    return sorted(int(name[len(prefix):]) for name in committed_names(spark, root) if name.startswith(prefix))
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has written."""
+    _, folder, fs = _fs(spark, path)
+    fs.delete(folder, True)
 
 
 def _manifest(spark: SparkSession, path: str, version: int) -> DataFrame:
     return spark.read.parquet(os.path.join(path, "manifest", f"version={version}"))
 
 
-def merge_by_retailer(rows: DataFrame, path: str) -> int:
+def merge_by_retailer(rows: DataFrame, path: str, written: list[int] | None = None) -> int:
     """Replace the rows of every retailer present in `rows`; returns the new version.
 
     Callers include each retailer's run row, so a re-run retailer always
-    appears in `rows` even without field rows.
+    appears in `rows` even without field rows.  `written` gathers the
+    versions of a longer run; those that the last two manifests no longer
+    need are deleted.
     """
     spark = rows.sparkSession
     done = committed_versions(spark, os.path.join(path, "manifest"))
@@ -65,6 +74,12 @@ def merge_by_retailer(rows: DataFrame, path: str) -> int:
         kept = _manifest(spark, path, done[-1]).join(touched.select("retailer_id"), "retailer_id", "left_anti")
         touched = kept.unionByName(touched)
     touched.write.mode("overwrite").parquet(os.path.join(path, "manifest", f"version={version}"))
+    if written is not None:
+        needed = {r.version for m in (*done[-1:], version) for r in _manifest(spark, path, m).select("version").distinct().collect()}
+        for old in [v for v in written if v not in needed]:
+            delete_folder(spark, os.path.join(path, "data", f"version={old}"))
+            written.remove(old)
+        written.append(version)
     return version
 
 
@@ -80,22 +95,6 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     return data.join(current, ["retailer_id", "version"], "left_semi").drop("version")
 
 
-def upsert_by_key(rows: DataFrame, path: str, key: list[str]) -> int:
-    """Insert or replace rows by `key` (which includes retailer_id); returns the version.
-
-    Only the retailers present in `rows` are rewritten: their stored rows
-    whose key is not in `rows` are kept, the others are replaced.
-    """
-    spark = rows.sparkSession
-    stored = read_current(spark, path)
-    if stored is not None:
-        touched = rows.select("retailer_id").distinct()
-        kept = (stored.join(maybe_broadcast(touched), "retailer_id", "left_semi")
-                .join(rows.select(*key), key, "left_anti"))
-        rows = kept.unionByName(rows)
-    return merge_by_retailer(rows, path)
-
-
 def read_report_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of every retailer, in report column order and types."""
     current = read_current(spark, path)

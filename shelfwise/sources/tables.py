@@ -31,6 +31,9 @@ TABLE_SCHEMAS = {
 }
 
 
+TEXT_MAP = T.MapType(T.StringType(), T.StringType())
+
+
 @dataclass(frozen=True)
 class CatalogTables:
     """The six relations every job reads."""
@@ -47,16 +50,17 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{TABLE_FILES[name]}.parquet")
 
 
-def with_declared_types(df: DataFrame, name: str) -> DataFrame:
+def with_declared_types(df: DataFrame, name: str, keep_maps: bool = False) -> DataFrame:
     """A frame with the types that the table `name` declares; further columns stay as they are.
 
-    `archived` may come as 0 and 1, and `custom` as a map, a struct or a variant instead of JSON text.
+    `archived` may come as 0 and 1, and `custom` as a map, a struct or a variant instead of JSON text. With `keep_maps`
+    a map from key to text stays one, which cells can be made from without writing and parsing JSON.
     """
     declared = {f.name: f.dataType for f in TABLE_SCHEMAS[name].fields}
 
     def typed(field: T.StructField) -> Column:
         wanted, column = declared.get(field.name, field.dataType), F.col(f"`{field.name}`")
-        if field.dataType == wanted:
+        if field.dataType == wanted or (keep_maps and field.name == "custom" and field.dataType == TEXT_MAP):
             return column
         if field.name == "custom":
             return F.to_json(column).alias(field.name)
@@ -80,6 +84,6 @@ def read_tables(spark: SparkSession, tables_dir: str) -> CatalogTables:
     return CatalogTables(**{name: read_table(spark, tables_dir, name) for name in TABLE_FILES})
 
 
-def registered_tables(spark: SparkSession, names: dict[str, str]) -> CatalogTables:
+def registered_tables(spark: SparkSession, names: dict[str, str], keep_maps: bool = False) -> CatalogTables:
     """The six relations from tables or views of the catalog; `names` maps each key of `TABLE_FILES` to its table."""
-    return CatalogTables(**{name: with_declared_types(spark.table(names[name]), name) for name in TABLE_FILES})
+    return CatalogTables(**{name: with_declared_types(spark.table(names[name]), name, keep_maps) for name in TABLE_FILES})

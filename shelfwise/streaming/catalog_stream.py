@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +19,13 @@ from shelfwise import model
 from shelfwise.functions import text
 from shelfwise.operators import ingest, scope
 from shelfwise.operators.cells import attribute_cells
+from shelfwise.operators.history import newest_products
 from shelfwise.operators.joins import maybe_broadcast
 from shelfwise.operators.report import report_parts_from_stats, stack_report
+from shelfwise.session import materialize
 from shelfwise.sources import report_table
-from shelfwise.sources.tables import CatalogTables
+from shelfwise.sources.change_log import ChangeLog
+from shelfwise.sources.tables import CatalogTables, with_declared_types
 
 CURRENT_COLUMNS = ("retailer_id", "dataset_id", "id", "update_time", "cutoff_time",
                    "custom", "title", "product_type")
@@ -34,18 +38,27 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def read_catalog_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Catalog files as a stream, oldest file first, with the declared schema.
+    """Catalog files as a stream, oldest file first, with all their columns in the declared types.
 
     `path` is the folder files arrive in; a single-file table is streamed
-    from its folder, filtered to that file name.
+    from its folder, filtered to that file name.  The columns are those of the
+    files that are there when the stream starts, and the declared ones before
+    the first file.
     """
-    reader = spark.readStream.schema(model.CATALOG_SCHEMA)
+    one_file = not _is_dir(spark, path)
+    folder, name = os.path.split(path.rstrip("/")) if one_file else (path, "*")
+    try:
+        schema = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        schema = model.CATALOG_SCHEMA
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if not _is_dir(spark, path):
-        folder, name = os.path.split(path.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    if one_file:
+        reader = reader.option("pathGlobFilter", name)
+    return with_declared_types(reader.parquet(folder), "catalog")
 
 
 def _run(writer, until_done: bool = True):
@@ -67,44 +80,57 @@ def stream_shape_counts(stream: DataFrame, expirations: DataFrame, datasets: Dat
     """Running cells per dataset, attribute and shape, kept in a table as batches arrive.
 
     The counts are a streaming aggregate held in the state store.  Each
-    micro-batch emits only the groups it changed (update mode), and they are
-    upserted into a per-retailer versioned table, so a batch rewrites only
-    the retailers it touched.
+    micro-batch emits only the groups it changed (update mode) and appends
+    them to a change log, so it writes no more than it changed.
     """
     cells = attribute_cells(scope.current_catalog(stream, expirations, datasets))
     counts = cells.groupBy(*model.SHAPE).agg(F.count(F.lit(1)).cast("long").alias("k"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.persist()
-        report_table.upsert_by_key(changed, out_path, list(model.SHAPE))
-        changed.unpersist()
-
-    _run(counts.writeStream.outputMode("update").foreachBatch(publish)
+    table = ChangeLog(stream.sparkSession, out_path, list(model.SHAPE))
+    _run(counts.writeStream.outputMode("update").foreachBatch(table.append)
          .option("checkpointLocation", checkpoint))
 
 
 def read_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """The counts table written by `stream_shape_counts`."""
-    current = report_table.read_current(spark, out_path)
+    current = ChangeLog(spark, out_path, list(model.SHAPE)).read()
     if current is None:
         return spark.createDataFrame([], "retailer_id long, dataset_id long, column_name string, "
                                          "type_guess string, k long")
     return current.select(*model.SHAPE, "k")
 
 
-def stream_catalog_ingest(stream: DataFrame, passing_path: str, quarantine_path: str,
-                          checkpoint: str) -> None:
-    """Pass good rows on (partitioned by retailer) and quarantine bad ones."""
-    tagged = stream.withColumn("_reason", ingest.custom_reject_reason(F.col("custom")))
-    passing = tagged.filter(F.col("_reason").isNull()).drop("_reason")
-    failing = (tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-               .select(*ingest.QUARANTINE_COLUMNS))
-    _run(passing.writeStream.format("parquet").partitionBy("retailer_id")
-         .option("checkpointLocation", os.path.join(checkpoint, "passing"))
-         .option("path", passing_path))
-    _run(failing.writeStream.format("parquet")
-         .option("checkpointLocation", os.path.join(checkpoint, "quarantine"))
-         .option("path", quarantine_path))
+def stream_catalog_ingest(stream: DataFrame, path: str, checkpoint: str) -> None:
+    """Pass good rows on and quarantine bad ones, in one pass and in the folders that `ingest.write_ingest` uses."""
+    _run(ingest.tag_rows(stream).writeStream.format("parquet").partitionBy(ingest.TABLE, "retailer_id")
+         .option("checkpointLocation", checkpoint).option("path", path))
+
+
+def stream_newest_products(stream: DataFrame, expirations: DataFrame, datasets: DataFrame,
+                           out_path: str, checkpoint: str) -> None:
+    """Keep a table with the newest current row of every product, late rows included.
+
+    A batch is first reduced to one row per product.  The retailers for which
+    it brings a newer row than the table holds are then rewritten; the others
+    stay as they are.  A batch that runs again finds nothing newer.
+    """
+    spark = stream.sparkSession
+    current = scope.current_catalog(stream, expirations, datasets).drop("cutoff_time")
+    written: list[int] = []
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(newest_products(batch), "newest-products")
+        stored = report_table.read_current(spark, out_path)
+        if stored is None:
+            report_table.merge_by_retailer(arrived, out_path, written)
+            return
+        both = newest_products(stored.withColumn("_arrived", F.lit(False)).unionByName(
+            arrived.withColumn("_arrived", F.lit(True)), allowMissingColumns=True))
+        merged = materialize(both.join(maybe_broadcast(arrived.select("retailer_id").distinct()), "retailer_id", "left_semi"), "newest-products")
+        changed = merged.where("_arrived").select("retailer_id").distinct()
+        if not changed.isEmpty():
+            report_table.merge_by_retailer(merged.drop("_arrived").join(maybe_broadcast(changed), "retailer_id", "left_semi"), out_path, written)
+
+    _run(current.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
 
 
 def stream_validation_report(stream: DataFrame, tables: CatalogTables, work_path: str,
@@ -113,12 +139,11 @@ def stream_validation_report(stream: DataFrame, tables: CatalogTables, work_path
 
     The per-value statistics of the report (cell count and smallest product id
     of every distinct value of every attribute) are a streaming aggregate in
-    the state store.  Each micro-batch emits the values it changed; they are
-    upserted into a per-retailer versioned statistics table, and the report of
-    every retailer touched by the batch is rebuilt from its statistics alone
-    (never from raw rows) and merged into the report table.  Both tables
-    commit through a manifest, and a replayed batch upserts the same values
-    again, so the result does not depend on restarts.
+    the state store.  Each micro-batch appends the values it changed to a
+    change log, and the report of every retailer touched by the batch is
+    rebuilt from its statistics alone (never from raw rows) and merged into
+    the report table.  A replayed batch adds the same values again, so the
+    result does not depend on restarts.
     """
     spark = stream.sparkSession
     stats_path = os.path.join(work_path, "value-stats")
@@ -126,26 +151,24 @@ def stream_validation_report(stream: DataFrame, tables: CatalogTables, work_path
     active = scope.anchor_retailer_names(tables.accounts).select("retailer_id")
     key = list(model.COL) + ["column_value"]
 
+    log, written = ChangeLog(spark, stats_path, key), []
     cells = attribute_cells(scope.current_catalog(stream, tables.expirations, tables.datasets))
     running = cells.groupBy(*key).agg(F.count(F.lit(1)).alias("n_cells"),
                                       F.min("product_id").alias("min_product_id"))
 
     def refresh(updated: DataFrame, batch_id: int) -> None:
-        # The changed values are read several times below; keep them for the batch.
-        updated = updated.withColumns({
+        updated = materialize(updated.withColumns({
             "type_guess": text.type_guess(F.col("column_value")),
             "value_len": text.value_len(F.col("column_value")),
-        }).persist()
-        report_table.upsert_by_key(updated, stats_path, key)
+        }), "changed-values")
+        log.append(updated, batch_id)
         # The first batch reports every active retailer, so each has its run row
         # even before any of its rows arrive; later batches redo touched ones.
         touched = updated.select("retailer_id").distinct()
         requested = active if batch_id == 0 else touched.join(active, "retailer_id", "left_semi")
-        stored = report_table.read_current(spark, stats_path)
-        stats = stored.join(maybe_broadcast(requested), "retailer_id", "left_semi")
+        stats = materialize(log.read().join(maybe_broadcast(requested), "retailer_id", "left_semi"), "value-stats")
         parts = report_parts_from_stats(stats, tables, requested)
-        report_table.merge_by_retailer(stack_report(parts.runs, parts.datasets, parts.fields), reports)
-        updated.unpersist()
+        report_table.merge_by_retailer(stack_report(parts.runs, parts.datasets, parts.fields), reports, written)
 
     _run(running.writeStream.outputMode("update").foreachBatch(refresh)
          .option("checkpointLocation", checkpoint))

@@ -44,11 +44,20 @@ def stream_shape_counts(spark: SparkSession, tables_dir: str, work: str | None =
 
 def stream_catalog_ingest(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     work = work or new_work_dir(spark, "stream-ingest")
-    passing, quarantine = os.path.join(work, "passing"), os.path.join(work, "quarantine")
+    out = os.path.join(work, "ingested")
     for _ in range(2):
-        cs.stream_catalog_ingest(_stream(spark, tables_dir), passing, quarantine,
-                                 os.path.join(work, "checkpoint"))
-    return spark.read.parquet(quarantine).select(*ingest.QUARANTINE_COLUMNS)
+        cs.stream_catalog_ingest(_stream(spark, tables_dir), out, os.path.join(work, "checkpoint"))
+    return ingest.read_quarantine(spark, out)
+
+
+def stream_newest_products(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """The newest current version of every product, as the stream leaves it."""
+    work = work or new_work_dir(spark, "stream-newest")
+    t = read_tables(spark, tables_dir)
+    out = os.path.join(work, "products")
+    for _ in range(2):
+        cs.stream_newest_products(_stream(spark, tables_dir), t.expirations, t.datasets, out, os.path.join(work, "checkpoint"))
+    return report_table.read_current(spark, out).select("retailer_id", "dataset_id", "id", "update_time", "title", "product_type", "custom")
 
 
 def stream_validation_report(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:

@@ -44,7 +44,7 @@ def spark():
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for file_name in TABLE_FILES.values():
+    for file_name in (*TABLE_FILES.values(), "report_history"):
         path = os.path.join(folder, f"{file_name}.parquet")
         con.execute(f"CREATE VIEW {file_name} AS SELECT * FROM read_parquet('{path}')")
     return con

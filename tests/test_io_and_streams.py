@@ -14,6 +14,7 @@ from shelfwise import model
 from shelfwise.operators import ingest, scope
 from shelfwise.operators import report as rep
 from shelfwise.operators.cells import attribute_cells
+from shelfwise.operators.history import newest_products
 from shelfwise.operators.profile import shape_counts, value_stats
 from shelfwise.plans import jobs
 from shelfwise.sources import report_csv, report_table
@@ -51,19 +52,17 @@ def test_ingest_reasons(spark):
     }
     rows = [(1, 1, str(i), None, c) for i, c in enumerate(cases)]
     df = spark.createDataFrame(rows, "retailer_id long, dataset_id long, id string, update_time timestamp_ntz, custom string")
-    passing, failing = ingest.split_ingest(df)
-    got = {r.custom: r.reason for r in failing.collect()}
-    assert got == {c: r for c, r in cases.items() if r is not None}
-    assert passing.count() == sum(1 for r in cases.values() if r is None)
+    got = {r.custom: (r.reason, r.table) for r in ingest.tag_rows(df).collect()}
+    assert got == {c: (r, "passing" if r is None else "quarantine") for c, r in cases.items()}
 
 
 def test_ingest_writes_passing_rows_by_retailer(spark):
     base = _scratch()
     quarantine = jobs.catalog_ingest(spark, tables_dir("sf0.001"), base)
-    passing = spark.read.parquet(os.path.join(base, "passing"))
-    total = read_table(spark, tables_dir("sf0.001"), "catalog").count()
-    assert passing.count() + quarantine.count() == total
-    assert any(n.startswith("retailer_id=") for n in os.listdir(os.path.join(base, "passing")))
+    passing = ingest.read_passing(spark, base)
+    catalog = read_table(spark, tables_dir("sf0.001"), "catalog")
+    assert passing.count() + quarantine.count() == catalog.count() and set(passing.columns) == set(catalog.columns)
+    assert any(n.startswith("retailer_id=") for n in os.listdir(os.path.join(base, "table=passing")))
 
 
 def test_report_merge_replaces_a_retailers_rows(spark):
@@ -103,7 +102,7 @@ def test_streams_resume_after_restart(spark):
     work = _scratch()
     inbox = os.path.join(work, "inbox")
     current_out, shapes_out = os.path.join(work, "current"), os.path.join(work, "shapes")
-    passing, quarantine = os.path.join(work, "passing"), os.path.join(work, "quarantine")
+    ingested, products = os.path.join(work, "ingested"), os.path.join(work, "products")
     for upto in (1, 1, len(files)):  # a first run, a restart with nothing new, then late files
         _arrive(files, inbox, upto)
         stream = lambda: cs.read_catalog_stream(spark, inbox)
@@ -111,7 +110,8 @@ def test_streams_resume_after_restart(spark):
                                   os.path.join(work, "ck-current"))
         cs.stream_shape_counts(stream(), t.expirations, t.datasets, shapes_out,
                                os.path.join(work, "ck-shapes"))
-        cs.stream_catalog_ingest(stream(), passing, quarantine, os.path.join(work, "ck-ingest"))
+        cs.stream_catalog_ingest(stream(), ingested, os.path.join(work, "ck-ingest"))
+        cs.stream_newest_products(stream(), t.expirations, t.datasets, products, os.path.join(work, "ck-products"))
     want_current = scope.current_catalog(t.catalog, t.expirations, t.datasets).select(*cs.CURRENT_COLUMNS)
     assert normalize(spark.read.parquet(current_out).select(*cs.CURRENT_COLUMNS).collect()) == \
         normalize(want_current.collect())
@@ -119,9 +119,10 @@ def test_streams_resume_after_restart(spark):
         scope.current_catalog(t.catalog, t.expirations, t.datasets)), with_sample_id=False))
     assert normalize(cs.read_counts(spark, shapes_out).collect()) == \
         normalize(want_shapes.collect())
-    _, failing = ingest.split_ingest(t.catalog)
-    assert normalize(spark.read.parquet(quarantine).select(*ingest.QUARANTINE_COLUMNS).collect()) == \
-        normalize(failing.select(*ingest.QUARANTINE_COLUMNS).collect())
+    failing = ingest.tag_rows(t.catalog).where("reason IS NOT NULL")
+    assert normalize(ingest.read_quarantine(spark, ingested).collect()) == normalize(failing.select(*ingest.QUARANTINE_COLUMNS).collect())
+    want_products = newest_products(scope.current_catalog(t.catalog, t.expirations, t.datasets).drop("cutoff_time"))
+    assert normalize(report_table.read_current(spark, products).select(*want_products.columns).collect()) == normalize(want_products.collect())
 
 
 def test_streamed_report_equals_batch_report(spark):

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfwise.plans import jobs
+from shelfwise.plans import follow_up, jobs
 from shelfwise.plans.sql_checks import load_sql_checks
 from shelfwise.streaming import jobs as streaming_jobs
 from tests.conftest import assert_same_rows, duck_for, tables_dir
@@ -23,7 +23,7 @@ def _duck(folder):
 
 
 def _job(name):
-    return getattr(jobs, name, None) or getattr(streaming_jobs, name)
+    return next(getattr(m, name) for m in (jobs, follow_up, streaming_jobs) if hasattr(m, name))
 
 
 def test_every_check_names_a_job():
