@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (decontamination, near_duplicates, near_vectors, packing, quality, repeated_passages, sharding, token_counts,
+from shelfwise.llm import (decontamination, exact_search, near_duplicates, near_vectors, packing, quality, ranked_search, repeated_passages, sharding, token_counts,
                            token_files, web_archives)
 
 
@@ -82,3 +82,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-equal embeddings that each vector belongs to, and how many vectors it is linked to."""
     return near_vectors.link_near_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the highest scores for every twentieth vector, out of all vectors."""
+    return exact_search.exact_top_k(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, out of all documents."""
+    return ranked_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), k=10)
