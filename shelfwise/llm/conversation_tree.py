@@ -117,11 +117,10 @@ def subtree_totals(nodes: DataFrame, deepest: int) -> DataFrame:
         handed = (tied.where("children IS NULL").groupBy(F.col("parent").alias("node")).agg(*(F.sum(F.col(c) + F.col(f"{c}_between")).alias(f"{c}_new") for c in TOTALS)))
         live = materialize(tied.where("children IS NOT NULL").join(handed, "node", "left")
                            .select("node", "parent", *((F.col(c) + F.coalesce(f"{c}_new", F.lit(0))).alias(c) for c in TOTALS), *between), "tree")
-    totals = None
+    totals = live.select("node", *TOTALS)  # Nothing is left by now.
     for moved in reversed(steps):
         # A leaf is complete; a spliced node has what it had gathered, what lay between it and its child, and the child's total.
-        leaves = moved.where("children IS NULL").select("node", *TOTALS)
-        totals = leaves if totals is None else totals.unionAll(leaves)
+        totals = totals.unionAll(moved.where("children IS NULL").select("node", *TOTALS))
         cut = moved.where(F.col("above").isNotNull()).select("node", "above", *((F.col(f"{c}_above") + F.col(f"{c}_between")).alias(f"{c}_own") for c in TOTALS))
         again = materialize(cut.join(totals, "node").select(F.col("above").alias("node"), *((F.col(f"{c}_own") + F.col(c)).alias(c) for c in TOTALS)), "tree-totals")
         totals = totals.unionAll(again)
