@@ -97,14 +97,21 @@ class Encoder:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the offsets between texts; nulls are empty."""
         data, ends = text_bytes(texts)
-        if self.vocabulary.lower:
-            data = data.translate(LOWER)
         if not data:
             return np.zeros(0, np.uint32), np.zeros(len(ends), np.int64)
+        uncut = np.flatnonzero(pc.match_substring_regex(texts, UNCUT).fill_null(False).to_numpy(zero_copy_only=False))
+        if self.vocabulary.lower:
+            written, data = data, data.translate(LOWER)
+            if len(uncut):
+                # Special tokens are only those in lower case, so these texts keep the case in which they are written.
+                data = bytearray(data)
+                for i in uncut:
+                    data[ends[i]:ends[i + 1]] = written[ends[i]:ends[i + 1]]
+                data = bytes(data)
         kind = _KIND[np.frombuffer(data, np.uint8)]
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = _CUT[4 * kind[:-1] + kind[1:]]
-        for i in np.flatnonzero(pc.match_substring_regex(texts, UNCUT).fill_null(False).to_numpy(zero_copy_only=False)):
+        for i in uncut:
             cut[ends[i]:ends[i + 1]] = False
         cut[ends] = True
         cut[0] = True
