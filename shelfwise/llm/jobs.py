@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (decontamination, exact_search, near_duplicates, near_vectors, packing, quality, ranked_search, repeated_passages, sharding, token_counts,
-                           token_files, web_archives)
+from shelfwise.llm import (decontamination, exact_search, near_duplicates, near_vectors, packing, quality, ranked_search,
+                           repeated_passages, sharding, token_counts, token_files, web_archives)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
