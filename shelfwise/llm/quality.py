@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from shelfwise.llm.words import hash_words, mix, slices
 
@@ -190,12 +191,15 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors, network = shared.value
         for batch in batches:
+            row = batch.column("row")
+            # The text is read from the row, so that it moves to Python once.
+            batch = pa.record_batch([row, row.field("text")], ["row", "text"])
             for part in slices(batch, "text", POOLED_BYTES):
                 scores = network.probabilities(pool(part.column("text"), vectors).astype(np.float64))
                 yield pa.record_batch([part.column("row"), pa.array(scores)], ["row", "score"])
 
-    rows = documents.select(F.struct("*").alias("row"), "text")
-    return rows.mapInArrow(score, rows.select("row").schema.add("score", "double"))
+    rows = documents.select(F.struct("*").alias("row"))
+    return rows.mapInArrow(score, StructType([*rows.schema.fields, StructField("score", DoubleType())]))
 
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:

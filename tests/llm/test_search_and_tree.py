@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from shelfwise.llm import exact_search
+from shelfwise.llm import exact_search, filters
 from shelfwise.llm.conversation_tree import conversation_tree
 from shelfwise.llm.exact_search import exact_top_k
 from shelfwise.llm.ranked_search import best_of_lists, rank_documents
@@ -112,3 +112,14 @@ def test_conversation_tree_matches_brute_force(spark):
     ids = spark.createDataFrame([(c,) for c in conversations], "conv_id long")
     assert {tuple(r) for r in conversation_tree(turns, ids).collect()} == tree(conversations)
     assert not conversation_tree(turns.limit(0)).collect()
+
+
+def test_frequent_keys_are_joined_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(filters, "FEW_ROWS", 10)
+    monkeypatch.setattr(filters, "LARGE_SHARE", 1 / 5)
+    rows = spark.range(100).selectExpr("id", "if(id < 70, 0, id % 7) AS key")
+    facts = spark.createDataFrame([(k, f"fact {k}") for k in range(6)], "key long, fact string")
+    counts = rows.groupBy("key").agg(F.count("*").alias("n"))
+    joined = filters.spread_join(rows, facts, ["key"], counts, 100)
+    assert sorted(map(tuple, joined.select("id", "key", "fact").collect())) == sorted(
+        map(tuple, rows.join(facts, "key").select("id", "key", "fact").collect()))
