@@ -2,8 +2,8 @@
 
 The table is a folder with two parts:
 
-* `data/version=N/retailer_id=R/` holds the rows of retailer R as written
-  by merge N;
+* `data/version=N/` holds the rows that merge N wrote, of all its retailers
+  together, so the number of files doesn't grow with that of retailers;
 * `manifest/version=N/` lists, for every retailer, the version that holds
   its current rows.
 
@@ -55,6 +55,11 @@ def _manifest(spark: SparkSession, path: str, version: int) -> DataFrame:
     return spark.read.parquet(os.path.join(path, "manifest", f"version={version}"))
 
 
+def _versions(manifest: DataFrame) -> list[int]:
+    """The versions that hold a manifest's rows."""
+    return sorted(r.version for r in manifest.select("version").distinct().collect())
+
+
 def merge_by_retailer(rows: DataFrame, path: str, written: list[int] | None = None) -> int:
     """Replace the rows of every retailer present in `rows`; returns the new version.
 
@@ -67,15 +72,15 @@ def merge_by_retailer(rows: DataFrame, path: str, written: list[int] | None = No
     done = committed_versions(spark, os.path.join(path, "manifest"))
     version = done[-1] + 1 if done else 0
     data = os.path.join(path, "data", f"version={version}")
-    rows.write.mode("overwrite").partitionBy("retailer_id").parquet(data)
-    touched = (spark.read.parquet(data).select(F.col("retailer_id").cast("long")).distinct()
+    rows.withColumn("retailer_id", F.col("retailer_id").cast("long")).write.mode("overwrite").parquet(data)
+    touched = (spark.read.parquet(data).select("retailer_id").distinct()
                .withColumn("version", F.lit(version)))
     if done:
         kept = _manifest(spark, path, done[-1]).join(touched.select("retailer_id"), "retailer_id", "left_anti")
         touched = kept.unionByName(touched)
     touched.write.mode("overwrite").parquet(os.path.join(path, "manifest", f"version={version}"))
     if written is not None:
-        needed = {r.version for m in (*done[-1:], version) for r in _manifest(spark, path, m).select("version").distinct().collect()}
+        needed = {v for m in (*done[-1:], version) for v in _versions(_manifest(spark, path, m))}
         for old in [v for v in written if v not in needed]:
             delete_folder(spark, os.path.join(path, "data", f"version={old}"))
             written.remove(old)
@@ -88,11 +93,10 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     done = committed_versions(spark, os.path.join(path, "manifest"))
     if not done:
         return None
-    current = maybe_broadcast(_manifest(spark, path, done[-1]))
-    data = (spark.read.parquet(os.path.join(path, "data"))
-            .filter(F.col("version") <= done[-1])
-            .withColumn("retailer_id", F.col("retailer_id").cast("long")))
-    return data.join(current, ["retailer_id", "version"], "left_semi").drop("version")
+    manifest, data = _manifest(spark, path, done[-1]), os.path.join(path, "data")
+    folders = [os.path.join(data, f"version={v}") for v in _versions(manifest) or done[-1:]]
+    rows = spark.read.option("basePath", data).parquet(*folders)
+    return rows.join(maybe_broadcast(manifest), ["retailer_id", "version"], "left_semi").drop("version")
 
 
 def read_report_table(spark: SparkSession, path: str) -> DataFrame:
