@@ -165,13 +165,15 @@ def requested_ids(spark, retailer_id) -> DataFrame:
 
 
 def report_parts(tables: CatalogTables, retailer_id=None, exact_distinct: bool = True,
-                 requested: DataFrame | None = None) -> ReportParts:
+                 requested: DataFrame | None = None, sample_ids: bool = True) -> ReportParts:
     """Every stage of the report for one retailer, a list of them, or all (None).
 
     In all-retailer mode the retailers are those with an active name, and each
     gets the rows it would get alone: every operator groups by retailer.
     `requested` (a frame of retailer ids) overrides which retailers get a run
     row; by default the given ids, or every retailer with an active name.
+    Without `sample_ids`, no sample names its product: the smallest id is text,
+    for which Spark sorts all cells, while counts alone are hashed.
     """
     spark = tables.catalog.sparkSession
     anchor = scope.anchor_retailer_names(tables.accounts)
@@ -190,7 +192,10 @@ def report_parts(tables: CatalogTables, retailer_id=None, exact_distinct: bool =
     cells = attribute_cells(current)
     # The per-value statistics feed four aggregates; they are computed once and
     # read back from the checkpoint folder rather than once per consumer.
-    stats = materialize(profile.value_stats(cells), "value-stats")
+    stats = profile.value_stats(cells, sample_ids)
+    if not sample_ids:
+        stats = stats.withColumn("min_product_id", F.lit(None).cast("string"))
+    stats = materialize(stats, "value-stats")
     return report_parts_from_stats(stats, tables, requested, anchor, retailer_id,
                                    cells=None if exact_distinct else cells)
 

@@ -59,3 +59,16 @@ def test_top_k_is_limited_before_the_shuffle(spark):
 def test_configuration_side_is_broadcast(spark):
     plan = plan_text(jobs.current_catalog(spark, tables_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan
+
+
+def test_readiness_does_not_sort_the_cells(spark, monkeypatch):
+    from shelfwise.operators import report
+    plans, write = {}, report.materialize
+
+    def watch(df, name="stage"):
+        plans[name] = plan_text(df)
+        return write(df, name)
+
+    monkeypatch.setattr(report, "materialize", watch)
+    jobs.readiness_all_retailers(spark, tables_dir("sf0.001"))
+    assert "HashAggregate" in plans["value-stats"] and "SortAggregate" not in plans["value-stats"]
