@@ -1,8 +1,8 @@
 """A table that keeps the newest row of each key and is written by appending changes.
 
 Each batch adds one folder with the rows that it changed, so it writes as much as it changed, however long the history
-is. Readers take the newest row of each key. Once the changes hold more rows than the last full copy, they are folded into
-a new full copy; each row is thus rewritten a bounded number of times on average.
+is, and holds each key once. Readers take the newest row of each key. Once the changes hold more rows than the last full
+copy, they are folded into a new full copy; each row is thus rewritten a bounded number of times on average.
 
 Folders are named `<kind>-<version>-<random>`. A batch that runs again after a failure adds the same rows under the same
 version once more, which changes nothing. A folder counts from when Spark has written its `_SUCCESS` marker.
@@ -39,14 +39,18 @@ class ChangeLog:
         frames = [self.spark.read.parquet(os.path.join(self.path, name)) for name in names]
         return self.spark.read.schema(frames[0].schema).parquet(*[os.path.join(self.path, name) for name in names])
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+    def _write(self, rows: DataFrame, kind: str, version: int) -> str:
         name = f"{kind}-{version}-{uuid.uuid4().hex}"
         rows.write.parquet(os.path.join(self.path, name))
         self._own.append(name)
+        return name
 
-    def append(self, rows: DataFrame, version: int) -> None:
-        """Add the rows that batch `version` changed, then fold the changes together if they outgrew the last full copy."""
-        self._write(rows.withColumn("_version", F.lit(version)), CHANGES, version)
+    def append(self, rows: DataFrame, version: int) -> DataFrame:
+        """Add the rows that batch `version` changed, then fold the changes together if they outgrew the last full copy.
+
+        Returns the added rows as written, so that they are not computed again.
+        """
+        added = self._write(rows.withColumn("_version", F.lit(version)), CHANGES, version)
         full, changes = self._folders()
         if len(changes) > 1 and self._read(changes).count() > (self._read(full).count() if full else 0):
             self._write(self._newest(full + changes), FULL, version)
@@ -54,9 +58,12 @@ class ChangeLog:
             for name in [n for n in self._own[:-1] if n not in full + changes]:
                 delete_folder(self.spark, os.path.join(self.path, name))
                 self._own.remove(name)
+        return self._read([added]).drop("_version")
 
     def _newest(self, names: list[str]) -> DataFrame:
         rows = self._read(names)
+        if len(names) == 1:
+            return rows
         rest = [c for c in rows.columns if c not in self.key]
         newest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*rest), "_version").alias("_row"))
         return newest.select(*self.key, *[F.col("_row")[c].alias(c) for c in rest])

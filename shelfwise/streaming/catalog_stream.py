@@ -157,11 +157,10 @@ def stream_validation_report(stream: DataFrame, tables: CatalogTables, work_path
                                       F.min("product_id").alias("min_product_id"))
 
     def refresh(updated: DataFrame, batch_id: int) -> None:
-        updated = materialize(updated.withColumns({
+        updated = log.append(updated.withColumns({
             "type_guess": text.type_guess(F.col("column_value")),
             "value_len": text.value_len(F.col("column_value")),
-        }), "changed-values")
-        log.append(updated, batch_id)
+        }), batch_id)
         # The first batch reports every active retailer, so each has its run row
         # even before any of its rows arrive; later batches redo touched ones.
         touched = updated.select("retailer_id").distinct()
