@@ -118,11 +118,11 @@ def stream_newest_products(stream: DataFrame, expirations: DataFrame, datasets:
     written: list[int] = []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(newest_products(batch), "newest-products")
         stored = report_table.read_current(spark, out_path)
         if stored is None:
-            report_table.merge_by_retailer(arrived, out_path, written)
+            report_table.merge_by_retailer(newest_products(batch), out_path, written)
             return
+        arrived = materialize(newest_products(batch), "newest-products")
         both = newest_products(stored.withColumn("_arrived", F.lit(False)).unionByName(
             arrived.withColumn("_arrived", F.lit(True)), allowMissingColumns=True))
         merged = materialize(both.join(maybe_broadcast(arrived.select("retailer_id").distinct()), "retailer_id", "left_semi"), "newest-products")

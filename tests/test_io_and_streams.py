@@ -167,3 +167,12 @@ def test_an_unfinished_merge_is_invisible(spark):
     assert normalize(report_table.read_report_table(spark, path).collect()) == before
     assert report_table.merge_by_retailer(one, path) == 1
     assert normalize(report_table.read_report_table(spark, path).collect()) == before
+
+
+def test_the_first_products_are_written_once(spark, monkeypatch):
+    folder, work, written = tables_dir("sf0.001"), _scratch(), []
+    monkeypatch.setattr(cs, "materialize", lambda df, name="stage": written.append(name) or df)
+    t = read_tables(spark, folder)
+    cs.stream_newest_products(cs.read_catalog_stream(spark, table_path(folder, "catalog")), t.expirations, t.datasets,
+                              os.path.join(work, "products"), os.path.join(work, "ck"))
+    assert not written and report_table.read_current(spark, os.path.join(work, "products")).count() > 0
