multi_string_migration_impact: drop cells of attributes that stay before any shuffle

Symptom: The query wrote and read about 17 times its input in shuffles: 1,213 MB for 505,000 catalog rows (0.07 GB).
Evidence: All cells were shuffled to meet the list of attributes that move, and whole values and items each made their cells anew: 560 MB of standard cells, 113 MB of custom cells.
Fix: Write the moving attributes first, so that a small list is broadcast and a large one still joins by shuffle. Whole values and items then come from one pass over the cells.
Effect: at 1 GB of input CPU 1811 -> 957 s, shuffle 10.06 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 1.47 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 537 -> 638 MB; at 6 GB of input CPU 6989 -> 4640 s, shuffle 60.73 -> 27.36 GB, spill 0.08 -> 0.00 GB, read 15.62 -> 8.87 GB, longest task 37 -> 33 s, peak JVM execution memory of a task 973 -> 638 MB; with hot keys, at 1 GB of input CPU 1314 -> 1008 s, shuffle 9.69 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 1.46 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 570 -> 705 MB.

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shelfwise import model
 from shelfwise.functions import rules, text
 from shelfwise.operators import schema
+from shelfwise.operators.joins import maybe_broadcast
+from shelfwise.session import materialize
 
 COL = list(model.COL)
 
@@ -53,14 +55,19 @@ def multi_string_migration_impact(cells: DataFrame, proposed: DataFrame) -> Data
     """Values that would match other products once their attribute is a list, for attributes that `proposed` turns into lists.
 
     Today a value matches products that hold it as a whole; afterwards it matches those that hold it as an item.
+    The attributes that move are written first: then their size is known, and cells of others can leave before any shuffle.
     """
-    moving = proposed.where(F.col("changed") & (F.col("proposed_type") == model.MULTI_STRING)).select(
-        "retailer_id", "dataset_id", F.col("column_name").alias("_name"))
-    moved = (cells.withColumn("_name", F.upper("column_name")).join(moving, ["retailer_id", "dataset_id", "_name"], "left_semi")
-             .select(*COL, "product_id", "column_value").distinct())
-    whole = moved.select(*COL, "product_id", F.col("column_value").alias("value"), F.lit(1).alias("now"), F.lit(0).alias("after"))
-    items = moved.select(*COL, "product_id", F.explode(list_items(F.col("column_value"))).alias("value"), F.lit(0).alias("now"), F.lit(1).alias("after"))
-    per_product = whole.unionByName(items).groupBy(*COL, "value", "product_id").agg(F.max("now").alias("now"), F.max("after").alias("after"))
+    moving = materialize(proposed.where(F.col("changed") & (F.col("proposed_type") == model.MULTI_STRING)).select(
+        "retailer_id", "dataset_id", F.col("column_name").alias("_name")), "moving-attributes")
+    moved = cells.withColumn("_name", F.upper("column_name")).join(maybe_broadcast(moving), ["retailer_id", "dataset_id", "_name"], "left_semi")
+
+    def match(value: Column, now: int, after: int) -> Column:
+        return F.struct(value.alias("value"), F.lit(now).alias("now"), F.lit(after).alias("after"))
+
+    value = F.col("column_value")
+    matches = F.concat(F.array(match(value, 1, 0)), F.transform(list_items(value), lambda item: match(item, 0, 1)))
+    per_product = (moved.select(*COL, "product_id", "column_value").distinct().select(*COL, "product_id", F.inline(matches))
+                   .groupBy(*COL, "value", "product_id").agg(F.max("now").alias("now"), F.max("after").alias("after")))
     return (per_product.groupBy(*COL, "value")
             .agg(F.sum("now").alias("products_now"), F.sum("after").alias("products_after"), F.max(F.col("now") != F.col("after")).alias("_differ"))
             .where("_differ").drop("_differ"))

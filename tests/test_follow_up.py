@@ -131,6 +131,13 @@ def test_values_that_a_move_to_lists_would_match(spark):
     assert got == [("blue", 0, 1), ("red ", 1, 0), ("red", 1, 3), ("red, blue", 1, 0)]
 
 
+def test_a_move_to_lists_with_repeated_and_empty_items(spark):
+    t = base(spark, [row("1", color="red,red", size="L"), row("1", color="red"), row("2", color=" , "), row("3", color=None, custom="not JSON")])
+    made = cells.plain_cells(current(t))
+    got = rows_of(corrections.multi_string_migration_impact(made, corrections.corrected_schema(made, t.declared_columns)), "column_name", "value", "products_now", "products_after")
+    assert got == [("COLOR", " , ", 1, 0), ("COLOR", "red,red", 1, 0)]
+
+
 def test_lists_are_told_from_prose(spark):
     t = base(spark, [row("1", color="red, and blue"), row("2", color="blue,red"), row("3", color="blue,red"), row("4", color="warm, like wool"), row("5", color=","),
                      row("6", custom='{"o": [{"a": "x, y"}], "s": "{x, y"}')])

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from shelfwise.plans import jobs
+from shelfwise.plans import follow_up, jobs
 from tests.conftest import tables_dir
 
 PURE_JOBS = [
@@ -72,3 +72,9 @@ def test_readiness_does_not_sort_the_cells(spark, monkeypatch):
     monkeypatch.setattr(report, "materialize", watch)
     jobs.readiness_all_retailers(spark, tables_dir("sf0.001"))
     assert "HashAggregate" in plans["value-stats"] and "SortAggregate" not in plans["value-stats"]
+
+
+def test_cells_of_attributes_that_stay_are_not_shuffled(spark):
+    plan = plan_text(follow_up.multi_string_migration_impact(spark, tables_dir("sf0.001")))
+    assert "SortMergeJoin" not in plan
+    assert len(re.findall(r"Location: [^\n]*product_catalog\.parquet", plan)) == 2  # standard columns and custom keys
