standard_names_for_custom_keys: read each attribute's items once or twice instead of four times

Symptom: The query read 14.9 million rows to work on 505,000 catalog rows.
Evidence: Items of standard attributes and custom keys were stored together, separately for each dataset, and all 3.5 million of them were read four times: for two counts and for both sides of the join.
Fix: Store only the items of standard attributes, once for all feeds. Items of custom keys go straight into the join, and both of a key's counts come from its result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 911 -> 693 s, shuffle 4.94 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 0.99 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 504 -> 271 MB; at 6 GB of input CPU 4184 -> 2818 s, shuffle 29.66 -> 15.40 GB, spill 1.25 -> 0.00 GB, read 25.29 -> 5.46 GB, longest task 37 -> 39 s, peak JVM execution memory of a task 813 -> 444 MB; with hot keys, at 1 GB of input CPU 878 -> 624 s, shuffle 4.89 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 0.96 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 471 -> 260 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise import model
@@ -87,16 +87,23 @@ def standard_names_for_custom_keys(plain: DataFrame) -> DataFrame:
 
     `plain` holds cells as `plain_cells` gives them. Items are the pieces between commas, in lower case; those of a JSON
     array are its strings, numbers and booleans. Digests of the items are compared, so prose isn't shuffled whole.
+    All feeds together know a standard attribute's items, so these are kept without their dataset.
     """
     texts = F.when(F.col("value_json").startswith("["), custom.array_texts(F.col("value_json"))).otherwise(F.array("column_value"))
-    values = plain.select(*DATASET, "column_name", "from_custom", "column_value", "value_json").distinct()
-    items = values.select(*DATASET, "column_name", "from_custom",
-                          F.explode(F.flatten(F.transform(texts, lambda t: list_items(F.lower(t))))).alias("item"))
-    digests = materialize(items.select(*DATASET, "column_name", "from_custom", F.md5(F.col("item").cast("binary")).alias("item")).distinct(), "items")
-    standard = digests.where(~F.col("from_custom")).select(F.col("column_name").alias("standard_name"), "item").distinct()
+
+    def items(some: DataFrame, *owner: str) -> DataFrame:
+        values = some.select(*owner, "column_value", "value_json").distinct()
+        found = values.select(*owner, F.explode(F.flatten(F.transform(texts, lambda t: list_items(F.lower(t))))).alias("item"))
+        return found.select(*owner, F.md5(F.col("item").cast("binary")).alias("item")).distinct()
+
+    key = [*DATASET, "custom_key"]
+    named = items(plain.where(~F.col("from_custom")).withColumnRenamed("column_name", "standard_name"), "standard_name")
+    first = F.row_number().over(Window.partitionBy("item").orderBy("standard_name")) == 1
+    standard = materialize(named.withColumn("first", first), "standard-items")
     sizes = standard.groupBy("standard_name").agg(F.count("*").alias("n_standard_items"))
-    keys = digests.where("from_custom").select(*DATASET, F.col("column_name").alias("custom_key"), "item")
-    key_sizes = keys.groupBy(*DATASET, "custom_key").agg(F.count("*").alias("n_items"))
-    return (keys.join(standard, "item").groupBy(*DATASET, "custom_key", "standard_name").agg(F.count("*").alias("n_shared"))
-            .join(key_sizes, [*DATASET, "custom_key"]).join(maybe_broadcast(sizes), "standard_name")
-            .select(*DATASET, "custom_key", "standard_name", "n_items", "n_shared", "n_standard_items"))
+    keys = items(plain.where("from_custom").dropna(subset=DATASET).withColumnRenamed("column_name", "custom_key"), *key)
+    # An item may have several standard names. It counts once among its key's items: at the first name, or without any.
+    shared = (keys.join(standard, "item", "left").groupBy(*key, "standard_name")
+              .agg(F.count("*").alias("n_shared"), F.count_if(F.coalesce("first", F.lit(True))).alias("n_first")))
+    return (shared.withColumn("n_items", F.sum("n_first").over(Window.partitionBy(*key))).join(maybe_broadcast(sizes), "standard_name")
+            .select(*key, "standard_name", "n_items", "n_shared", "n_standard_items"))

@@ -108,6 +108,25 @@ def test_custom_keys_find_their_standard_name(spark):
     assert got == [("colour", "COLOR", 2, 1, 2)]
 
 
+def test_items_with_several_standard_names_count_once_for_their_key(spark, monkeypatch):
+    two = {"expirations": [{"dataset_id": d, "cutoff_time": CUT} for d in (1, 2)], "datasets": [{"dataset_id": d} for d in (1, 2)]}
+    rows = [row("1", color="red", brand="Red,blue", custom='{"c": "red, green", "unknown": "x"}')] * 2
+    t = base(spark, [*rows, row("2", dataset_id=2, color="red", size="red", custom='{"c": "blue", "empty": " , "}'), row("2", color=" , ", custom="[1]"),
+                     row("1", retailer_id=None, brand="blue", custom='{"c": "red"}')], **two)
+    written, write = [], overlaps.materialize
+
+    def watch(df, name="stage"):
+        written.append(write(df, name))
+        return written[-1]
+
+    monkeypatch.setattr(overlaps, "materialize", watch)
+    got = overlaps.standard_names_for_custom_keys(cells.plain_cells(current(t), objects=True))
+    assert rows_of(got, "dataset_id", "custom_key", "standard_name", "n_items", "n_shared", "n_standard_items") == [
+        (1, "c", "BRAND", 2, 1, 2), (1, "c", "COLOR", 2, 1, 1), (1, "c", "SIZE", 2, 1, 1), (2, "c", "BRAND", 1, 1, 2)]
+    # Both ids, two brands, one colour and one size: items of all feeds are stored once, and those of custom keys not at all.
+    assert sum(df.count() for df in written) == 6
+
+
 def test_corrections_and_the_schema_that_they_lead_to(spark):
     declared = [{"retailer_id": R, "dataset_id": 1, "column_name": n, "data_type": d} for n, d in
                 (("color", "string"), ("Size", "Multi_String"), ("gone", "NUMBER"), ("k", None))]
